@@ -111,3 +111,128 @@ def bounce_classifier(spark: SparkSession, folder: str, holdout_mod: int = 5) ->
     test = entries.where(held_out).drop("is_bounce", "session_entry_title",
                                         "session_second_title", "is_exit")
     return classifier.score_bounces(train, test, SITE_PREFIX)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+UNIQUE_HITS_SQL = "SELECT DISTINCT * FROM hit_log"
+
+DUPLICATE_HITS_SQL = """
+SELECT hit_id, count(*) AS n_copies, any_value(visitor_id) AS visitor_id,
+       any_value(ingested_at) AS ingested_at
+FROM hit_log GROUP BY hit_id HAVING count(*) > 1
+"""
+
+HITS_BY_TYPE_DAY_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, visitor_id, server_time, event_type__label, revenue FROM hit_log)
+SELECT CAST(server_time AS DATE) AS day,
+       lower(regexp_replace(event_type__label, '^\\s+|\\s+$', '', 'g')) AS event_type,
+       count(*) AS n_hits, count(DISTINCT visitor_id) AS n_visitors,
+       CAST(coalesce(sum(CAST(round(revenue * 100) AS BIGINT)), 0) AS BIGINT) AS revenue_cents
+FROM h GROUP BY 1, 2
+"""
+
+DAILY_VISITORS_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, visitor_id, user_id, server_time FROM hit_log)
+SELECT CAST(server_time AS DATE) AS day, count(*) AS n_hits,
+       count(DISTINCT visitor_id) AS n_visitors, count(DISTINCT user_id) AS n_accounts
+FROM h GROUP BY 1
+"""
+
+BOUNCE_RATE_BY_ENTRY_TITLE_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, session_entry_title, is_bounce FROM hit_log WHERE is_entry)
+SELECT session_entry_title, count(*) AS n_sessions,
+       count(*) FILTER (WHERE is_bounce) AS n_bounces,
+       count(*) FILTER (WHERE is_bounce) / count(*) AS bounce_rate
+FROM h GROUP BY 1
+"""
+
+ENTRY_SECOND_TRANSITIONS_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, session_entry_title, session_second_title
+           FROM hit_log WHERE is_entry AND NOT is_bounce),
+p AS (SELECT session_entry_title, session_second_title, count(*) AS n_sessions FROM h GROUP BY 1, 2)
+SELECT *, n_sessions / sum(n_sessions) OVER (PARTITION BY session_entry_title) AS share FROM p
+"""
+
+TOP_EXIT_PAGES_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, server_time, event_url FROM hit_log WHERE is_exit),
+c AS (SELECT CAST(server_time AS DATE) AS day, event_url, count(*) AS n_exits FROM h GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY n_exits DESC, event_url) AS INTEGER)
+      AS rank FROM c)
+SELECT day, rank, event_url, n_exits FROM r WHERE rank <= 10
+"""
+
+REVENUE_BY_COUNTRY_DEVICE_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, country, device, revenue FROM hit_log WHERE revenue IS NOT NULL)
+SELECT country, device, count(*) AS n_paid,
+       sum(CAST(round(revenue * 100) AS BIGINT)) AS revenue_cents, avg(revenue) AS avg_revenue
+FROM h GROUP BY 1, 2
+"""
+
+ARRIVAL_LATENESS_BY_DAY_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, server_time, ingested_at,
+                  (epoch_us(ingested_at) - epoch_us(server_time)) / 1e6 AS delay_s FROM hit_log)
+SELECT CAST(server_time AS DATE) AS day, count(*) AS n_hits,
+       count(*) FILTER (WHERE delay_s > 3600) AS n_late,
+       count(*) FILTER (WHERE CAST(ingested_at AS DATE) > CAST(server_time AS DATE)) AS n_after_day,
+       max(delay_s) AS max_delay_s
+FROM h GROUP BY 1
+"""
+
+INDEX_PROJECTION_SQL = """
+SELECT session_entry_title, session_second_title, is_bounce, is_exit, is_entry,
+       event_type__label, event_url FROM hit_log
+"""
+
+TOP_PAGES_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, event_url FROM hit_log)
+SELECT event_url, count(*) AS approx_hits FROM h GROUP BY 1
+ORDER BY approx_hits DESC, event_url LIMIT 20
+"""
+
+PAGE_TRANSITIONS_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, referrer_url, event_url FROM hit_log)
+SELECT referrer_url, event_url, count(*) AS n_moves FROM h
+WHERE starts_with(referrer_url, 'https://www.shop.example.org/') GROUP BY 1, 2
+"""
+
+FUNNEL_CONVERSION_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, visitor_id, server_time, CAST(server_time AS DATE) AS day,
+                  lower(regexp_replace(event_type__label, '^\\s+|\\s+$', '', 'g')) AS t FROM hit_log),
+s1 AS (SELECT visitor_id, day, min((server_time, hit_id)) AS k FROM h WHERE t = 'pageview' GROUP BY 1, 2),
+s2 AS (SELECT h.visitor_id, h.day, min((h.server_time, h.hit_id)) AS k FROM h JOIN s1 USING (visitor_id, day)
+       WHERE h.t = 'search' AND (h.server_time, h.hit_id) > s1.k GROUP BY 1, 2),
+s3 AS (SELECT DISTINCT h.visitor_id, h.day FROM h JOIN s2 USING (visitor_id, day)
+       WHERE h.t = 'goal' AND (h.server_time, h.hit_id) > s2.k),
+v AS (SELECT day, count(DISTINCT visitor_id) AS n_visitors FROM h GROUP BY 1)
+SELECT v.day, v.n_visitors,
+       (SELECT count(*) FROM s1 WHERE s1.day = v.day) AS n_step1,
+       (SELECT count(*) FROM s2 WHERE s2.day = v.day) AS n_step2,
+       (SELECT count(*) FROM s3 WHERE s3.day = v.day) AS n_step3,
+       CASE WHEN (SELECT count(*) FROM s1 WHERE s1.day = v.day) > 0
+            THEN (SELECT count(*) FROM s3 WHERE s3.day = v.day)
+                 / (SELECT count(*) FROM s1 WHERE s1.day = v.day) END AS conversion
+FROM v
+"""
+
+RETURNING_VISITOR_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT visitor_id, CAST(server_time AS DATE) AS day FROM hit_log),
+f AS (SELECT visitor_id, min(day) AS first_day FROM d GROUP BY 1)
+SELECT day, count(*) AS n_visitors, count(*) FILTER (WHERE first_day < day) AS n_returning,
+       count(*) FILTER (WHERE first_day < day) / count(*) AS share
+FROM d JOIN f USING (visitor_id) GROUP BY 1
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = """
+WITH w AS (SELECT DISTINCT visitor_id, CAST(date_trunc('week', server_time) AS DATE) AS week FROM hit_log),
+c AS (SELECT visitor_id, min(week) AS cohort_week FROM w GROUP BY 1),
+a AS (SELECT cohort_week, CAST(datediff('day', cohort_week, week) / 7 AS INTEGER) AS week_offset,
+             count(*) AS n_active FROM w JOIN c USING (visitor_id) GROUP BY 1, 2),
+s AS (SELECT cohort_week, n_active AS size FROM a WHERE week_offset = 0),
+g AS (SELECT cohort_week, size, CAST(o AS INTEGER) AS week_offset
+      FROM s, range(0, CAST(datediff('day', cohort_week, (SELECT max(week) FROM w)) / 7 AS INTEGER) + 1) t(o))
+SELECT g.cohort_week, g.week_offset, coalesce(a.n_active, 0) AS n_active,
+       coalesce(a.n_active, 0) / g.size AS retention
+FROM g LEFT JOIN a USING (cohort_week, week_offset)
+"""

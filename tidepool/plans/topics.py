@@ -171,3 +171,64 @@ def json_key_path_stats(spark: SparkSession, folder: str) -> DataFrame:
 def track_actions_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Tracker events and distinct visitors per hour and action."""
     return tracker.actions_by_hour(tracker.objects(_topic(spark, folder, "track_messages")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+TOPIC_SCAN_SQL = "SELECT DISTINCT * FROM hit_messages WHERE topic = 'web-hits'"
+
+PAYLOAD_PROJECT_SQL = 'SELECT DISTINCT topic, "partition", "offset", value FROM hit_messages'
+
+TOPIC_TEXT_SCAN_SQL = """
+SELECT DISTINCT topic, "partition", "offset", decode(key) AS key_text, decode(value) AS value_text
+FROM track_messages
+"""
+
+ALL_TOPICS_SQL = """
+SELECT * FROM hit_messages UNION ALL SELECT * FROM profile_messages
+UNION ALL SELECT * FROM track_messages UNION ALL SELECT * FROM notice_messages
+"""
+
+REPLAYED_MESSAGES_SQL = f"""
+WITH m AS ({ALL_TOPICS_SQL})
+SELECT topic, "partition", "offset", count(*) AS n_copies FROM m
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM ({ALL_TOPICS_SQL})),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM m)
+SELECT topic, "partition", "offset" + 1 AS gap_from, nxt AS gap_until, nxt - "offset" - 1 AS n_missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
+PARTITION_SKEW_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key FROM ({ALL_TOPICS_SQL})),
+k AS (SELECT topic, "partition", key, count(*) AS n FROM m GROUP BY 1, 2, 3),
+top AS (SELECT topic, "partition", key, n,
+               row_number() OVER (PARTITION BY topic, "partition" ORDER BY n DESC, key) AS r
+        FROM k WHERE key IS NOT NULL),
+p AS (SELECT topic, "partition", sum(n) AS n_messages, count(key) AS n_keys FROM k GROUP BY 1, 2)
+SELECT p.topic, p."partition", CAST(p.n_messages AS BIGINT) AS n_messages,
+       p.n_messages / sum(p.n_messages) OVER (PARTITION BY p.topic) AS share, p.n_keys,
+       decode(top.key) AS top_key, top.n / p.n_messages AS top_key_share
+FROM p LEFT JOIN top ON top.topic = p.topic AND top."partition" = p."partition" AND top.r = 1
+"""
+
+HOT_KEYS_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key FROM ({ALL_TOPICS_SQL})),
+t AS (SELECT topic, count(*) AS total FROM m GROUP BY 1),
+k AS (SELECT topic, key, count(*) AS n_messages FROM m WHERE key IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY n_messages DESC, key) AS INTEGER)
+      AS rank FROM k)
+SELECT r.topic, r.rank, decode(r.key) AS key_text, r.n_messages, r.n_messages / t.total AS share
+FROM r JOIN t USING (topic) WHERE r.rank <= 10
+"""
+
+COMPACTED_VIEW_SQL = """
+WITH r AS (SELECT topic, "partition", key, "offset", value, "timestamp",
+                  row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+           FROM profile_messages WHERE key IS NOT NULL)
+SELECT topic, "partition", key, "offset", value, "timestamp" FROM r WHERE rn = 1
+"""

@@ -91,10 +91,11 @@ def topic_scan(messages: DataFrame, topic: str,
     if isinstance(starting_offsets, str):
         if starting_offsets != "earliest":
             raise ValueError("an archive scan starts at 'earliest' or at explicit offsets")
-        return distinct_messages(rows, *ENVELOPE.names)
+        return distinct_messages(rows, *ENVELOPE.names).select(*ENVELOPE.names)
     if fail_on_data_loss and starting_offsets:
         check_offsets_available(rows, starting_offsets)
-    return distinct_messages(from_offsets(rows, starting_offsets), *ENVELOPE.names)
+    return (distinct_messages(from_offsets(rows, starting_offsets), *ENVELOPE.names)
+            .select(*ENVELOPE.names))
 
 
 def from_offsets(messages: DataFrame, starting_offsets: Mapping[int, int]) -> DataFrame:
