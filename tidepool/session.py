@@ -14,14 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder under the
+    catalog warehouse (``spark.sql.warehouse.dir``), which is shared storage wherever
+    tables are.  The result is also set as the reliable checkpoint folder when none is.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidepool_work"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
