@@ -39,15 +39,16 @@ def read_back(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _names(prefix: str) -> str:
+def new_table_name(prefix: str) -> str:
+    """A fresh table name for one run of a job."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
 def ingest_hits(spark: SparkSession, stream: DataFrame, registry: DataFrame, root: str,
                 trigger: dict | None = None, **kw) -> dict[str, str]:
     """Run the hit ingest to completion; returns the names of its tables."""
-    names = {"target": _names("hits"), "dead_letters": _names("hit_dead_letters"),
-             "audit": _names("hit_offset_audit")}
+    names = {"target": new_table_name("hits"), "dead_letters": new_table_name("hit_dead_letters"),
+             "audit": new_table_name("hit_offset_audit")}
     q = jobs.ingest_framed_avro(spark, stream, registry, messages.HIT_SUBJECT,
                                 names["target"], names["dead_letters"], names["audit"],
                                 checkpoint=f"{root}/checkpoint", trigger=trigger,
@@ -76,7 +77,7 @@ def offset_range_commit(spark: SparkSession, folder: str) -> DataFrame:
 def json_event_action_run(spark: SparkSession, folder: str) -> DataFrame:
     """Call a user action for every tracker JSON object, in offset order per partition."""
     root = run_folder(spark, "json_event_action_run")
-    calls, dead = _names("track_calls"), _names("track_dead_letters")
+    calls, dead = new_table_name("track_calls"), new_table_name("track_dead_letters")
     q = jobs.run_json_actions(table_stream(spark, folder, "track_messages"), require_object,
                               calls, dead, checkpoint=f"{root}/checkpoint", spark=spark,
                                table_root=f"{root}/tables")
@@ -105,7 +106,7 @@ def table_tail_to_documents(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_hit_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the hit topic into a table, once per hit_id across batches and restarts."""
     root = run_folder(spark, "streaming_hit_dedup")
-    target = _names("unique_hits")
+    target = new_table_name("unique_hits")
     q = jobs.dedup_hits_stream(table_stream(spark, folder, "hit_messages"),
                                table(spark, folder, "avro_schemas"), target,
                                checkpoint=f"{root}/checkpoint", spark=spark,
@@ -117,7 +118,7 @@ def streaming_hit_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def windowed_hit_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Hit counts per ten-minute event-time window and event type, one-hour watermark."""
     root = run_folder(spark, "windowed_hit_counts")
-    target = _names("hit_window_counts")
+    target = new_table_name("hit_window_counts")
     q = jobs.windowed_hit_counts(table_stream(spark, folder, "hit_messages"),
                                  table(spark, folder, "avro_schemas"), target,
                                  checkpoint=f"{root}/checkpoint", spark=spark,
@@ -129,7 +130,7 @@ def windowed_hit_counts_watermark(spark: SparkSession, folder: str) -> DataFrame
 def streaming_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Visitor sessions as 30-minute event-time gap windows, emitted past the watermark."""
     root = run_folder(spark, "session_windows")
-    target = _names("hit_session_windows")
+    target = new_table_name("hit_session_windows")
     q = jobs.session_windows(table_stream(spark, folder, "hit_messages"),
                              table(spark, folder, "avro_schemas"), target,
                              checkpoint=f"{root}/checkpoint", spark=spark,
@@ -141,7 +142,7 @@ def streaming_session_windows(spark: SparkSession, folder: str) -> DataFrame:
 def track_json_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream tracker JSON into a typed table, dead-lettering non-objects."""
     root = run_folder(spark, "track_json_to_table")
-    target, dead, audit = _names("track_events"), _names("track_dead_letters"), _names("track_audit")
+    target, dead, audit = new_table_name("track_events"), new_table_name("track_dead_letters"), new_table_name("track_audit")
     q = jobs.ingest_tracker_json(spark, table_stream(spark, folder, "track_messages"), target, dead,
                                  audit, checkpoint=f"{root}/checkpoint",
                                  table_root=f"{root}/tables")
@@ -152,7 +153,7 @@ def track_json_to_table(spark: SparkSession, folder: str) -> DataFrame:
 def batch_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and partitions of every micro-batch of the hit topic as it is written."""
     root = run_folder(spark, "batch_row_count")
-    target, report = _names("hit_copy"), _names("batch_report")
+    target, report = new_table_name("hit_copy"), new_table_name("batch_report")
     q = jobs.batch_report(table_stream(spark, folder, "hit_messages"), target, report,
                           checkpoint=f"{root}/checkpoint", spark=spark,
                                table_root=f"{root}/tables")
