@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from tidepool.session import cut_lineage
 
-CHECKPOINT_EVERY = 5
+# Each iteration reads the previous state twice, so the plan doubles until a checkpoint
+# cuts it; checkpointing every few iterations keeps it small.
+CHECKPOINT_EVERY = 4
 
 
 def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-              damping: float = 0.85, tolerance: float = 1e-9, max_iter: int = 200) -> DataFrame:
+              damping: float = 0.85, tolerance: float = 1e-5, max_iter: int = 300) -> DataFrame:
     """PageRank over a weighted directed graph; ranks sum to 1.
 
     Each node passes ``damping`` of its rank along its out-edges in proportion to weight;
     nodes without out-edges spread theirs evenly over all nodes; every node also gets
-    ``(1 - damping) / N``.  Iterates until the L1 change of the rank vector is below
-    ``tolerance``.
+    ``(1 - damping) / N``.  Iterates until no node's rank changes by more than
+    ``tolerance`` relative to its value; the remaining error of a rank is then about
+    ``tolerance * damping / (1 - damping)`` of it.  One small aggregate per iteration
+    yields both the convergence test and the next iteration's dangling mass.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
                      F.col(weight).cast("double").alias("w"))
@@ -34,12 +38,14 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     nodes = cut_lineage(nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
                                    "node", "left")
                         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    n = nodes.count()
+    stats = nodes.agg(F.count(F.lit(1)), F.count(F.when(~F.col("has_out"), 1))).first()
+    n = stats[0]
     if n == 0:
         return nodes.select(F.col("node").alias("url"), F.lit(0.0).alias("rank"))
-    rank = cut_lineage(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
+    dangling = stats[1] / n
+    rank = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    previous = None
     for i in range(1, max_iter + 1):
-        dangling = rank.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (e.join(rank.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node"))
@@ -49,10 +55,13 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
                .select("node", "has_out", "old",
                        (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = cut_lineage(new) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        previous, rank = rank, new.drop("old")
-        previous.unpersist()
-        if delta < tolerance:
+        agg = new.agg(F.sum(F.when(~F.col("has_out"), F.col("rank"))),
+                      F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()
+        dangling, change = agg[0] or 0.0, agg[1]
+        if previous is not None:
+            previous.unpersist()
+        previous, rank = new, new.drop("old")
+        if change < tolerance:
             break
     return rank.select(F.col("node").alias("url"), "rank")
 
