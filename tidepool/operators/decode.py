@@ -29,6 +29,10 @@ UNKNOWN_SCHEMA = "unknown_schema"
 BAD_BODY = "bad_body"
 INCOMPATIBLE_SCHEMA = "incompatible_schema"
 
+# Name under which ``keep_value`` carries the raw message bytes, so a record field may
+# itself be called ``value``.
+RAW_VALUE = "_message_value"
+
 
 def subject_schemas(registry: DataFrame, subject: str) -> dict[int, tuple[int, str]]:
     """``{schema_id: (version, schema_json)}`` of one registry subject.
@@ -78,16 +82,17 @@ def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
     frame is short or has a bad magic byte), ``error`` (null when decoded, else one of
     short_frame, bad_magic, unknown_schema, bad_body, incompatible_schema) and the reader
     schema's fields, all null on error.  A null value gives null schema_id, error and
-    fields; callers decide whether it is a tombstone.  ``keep_value`` keeps the raw value
-    column too, for dead-letter rows.
+    fields; callers decide whether it is a tombstone.  ``keep_value`` also keeps the raw
+    bytes, as column ``_message_value``, for dead-letter rows.
     """
     reader_json = reader_json or default_reader(schemas)
-    passthrough = T.StructType([f for f in messages.schema.fields
-                                if keep_value or f.name != value_col])
+    passthrough = T.StructType(
+        [T.StructField(RAW_VALUE, f.dataType, True) if f.name == value_col else f
+         for f in messages.schema.fields if keep_value or f.name != value_col])
     out_schema = framed_output_schema(passthrough, reader_json)
     reader_struct = _reader_fields(reader_json)
     writer_texts = {sid: js for sid, (_, js) in schemas.items()}
-    keep = passthrough.names
+    keep = [value_col if name == RAW_VALUE else name for name in passthrough.names]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader_node = avro.parse_schema(reader_json)

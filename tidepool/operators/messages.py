@@ -46,10 +46,10 @@ def profile_changes(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """
     decoded = decode_topic(messages, registry, PROFILE_SUBJECT, "key", "timestamp",
                            keep_value=True)
-    is_delete = F.col("value").isNull()
+    is_delete = F.col(decode.RAW_VALUE).isNull()
     kept = decoded.where(is_delete | (F.col("schema_id").isNotNull() & F.col("error").isNull()))
     record = [c for c in kept.columns
-              if c not in ("key", "value", "timestamp", "schema_id", "error", *POSITION)]
+              if c not in ("key", decode.RAW_VALUE, "timestamp", "schema_id", "error", *POSITION)]
     return kept.select(
         F.col("key").cast("string").alias("visitor_key"), *POSITION,
         F.col("timestamp").alias("msg_time"), is_delete.alias("is_delete"),
@@ -89,8 +89,8 @@ def dead_letters(hit_messages: DataFrame, profile_messages: DataFrame,
             if subject_of == PROFILE_SUBJECT:
                 reason = F.coalesce(F.col("error"),
                                     F.when(F.col("key").isNull(), F.lit(NO_KEY)))
-            letters.append(out.where(F.col("value").isNotNull() | F.col("key").isNull())
-                           .select(*envelope, reason.alias("error"))
+            raw = [F.col(decode.RAW_VALUE).alias(c) if c == "value" else F.col(c) for c in envelope]
+            letters.append(out.select(*raw, reason.alias("error"))
                            .where(F.col("error").isNotNull()))
     track = distinct_messages(track_messages, *envelope)
     parsed = json_text.parse(F.col("value").cast("string"))

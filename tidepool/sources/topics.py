@@ -38,8 +38,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def read_archive_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic archive directory; new files become new micro-batches."""
-    reader = spark.readStream.schema(ENVELOPE).format("parquet")
+    """Streaming read of a topic archive directory; new files become new micro-batches.
+
+    Files are looked up in every sub-folder, whatever its name.
+    """
+    reader = (spark.readStream.schema(ENVELOPE).format("parquet")
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

@@ -64,7 +64,9 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
         return messages.good_rows(decoded).select(*POSITION, "schema_id", *fields)
 
     def bad(decoded: DataFrame) -> DataFrame:
-        return decoded.where(F.col("error").isNotNull()).select(*ENVELOPE.names, "error")
+        return (decoded.where(F.col("error").isNotNull())
+                .select(*[F.col(decode.RAW_VALUE).alias(c) if c == "value" else F.col(c)
+                          for c in ENVELOPE.names], "error"))
 
     sink = AuditedAppend(spark, query=checkpoint, audit_table=audit,
                          outputs={target: good, dead_letters: bad}, prepare=prepare,

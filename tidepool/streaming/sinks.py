@@ -72,8 +72,33 @@ class AuditedAppend:
 
     def __post_init__(self):
         create_table(self.spark, self.audit_table, AUDIT_SCHEMA, location=self.audit_location)
+        self._until: dict[tuple[str, int], int] | None = None
+
+    def committed_until(self) -> dict[tuple[str, int], int]:
+        """End of the committed offsets per (topic, partition), read once per run."""
+        if self._until is None:
+            rows = (self.spark.table(self.audit_table).where(F.col("query") == self.query)
+                    .groupBy("topic", "partition").agg(F.max("until_offset").alias("u")).collect())
+            self._until = {(r.topic, r.partition): r.u for r in rows}
+        return self._until
+
+    def new_ranges(self, batch: DataFrame) -> list:
+        """Offset ranges of the batch from each partition's committed end onwards.
+
+        Consumption never moves back, so a range starts where the last committed one ended;
+        re-delivered positions below it are replays, and ranges never overlap.
+        """
+        until = self.committed_until()
+        done = self.spark.createDataFrame(
+            [(t, p, u) for (t, p), u in until.items()],
+            "topic string, partition int, committed_until bigint")
+        pos = batch.select(*POSITION).distinct().join(done, ["topic", "partition"], "left")
+        fresh = pos.where(F.col("committed_until").isNull()
+                          | (F.col("offset") >= F.col("committed_until")))
+        return offset_ranges(fresh.select(*POSITION)).collect()
 
     def committed(self, batch_id: int) -> bool:
+        """Whether this batch id already wrote its audit rows (a replay after a crash)."""
         done = (self.spark.table(self.audit_table)
                 .where((F.col("query") == self.query) & (F.col("batch_id") == batch_id)))
         return not done.isEmpty()
@@ -98,11 +123,14 @@ class AuditedAppend:
                 self.spark.catalog.refreshTable(table_name)
             if self.after_write is not None:
                 self.after_write(batch_id)
+            fresh = self.new_ranges(batch)
             audit = self.spark.createDataFrame(
                 [(self.query, int(batch_id), r.topic, int(r.partition), int(r.from_offset),
-                  int(r.until_offset), int(r.n_messages)) for r in ranges], AUDIT_SCHEMA)
+                  int(r.until_offset), int(r.n_messages)) for r in fresh], AUDIT_SCHEMA)
             audit.write.insertInto(self.audit_table)
             self.spark.catalog.refreshTable(self.audit_table)
+            for r in fresh:
+                self._until[(r.topic, r.partition)] = int(r.until_offset)
         finally:
             batch.unpersist()
 
