@@ -173,3 +173,56 @@ def test_json_actions_run_in_offset_order_per_partition(spark):
     assert [(r.offset, r.error) for r in spark.table("dead").collect()] == [(100, "not_object")]
     spark.sql("DROP TABLE calls")
     spark.sql("DROP TABLE dead")
+
+
+PROFILE = {"type": "record", "name": "P", "fields": [
+    {"name": "visitor_id", "type": "string"},
+    {"name": "score", "type": "long"},
+    {"name": "note", "type": ["null", "string"], "default": None}]}
+
+
+def test_full_sync_keeps_the_newest_live_state_after_every_batch(spark):
+    import random
+
+    from tidepool.streaming.sync import full_sync_stream
+
+    rnd = random.Random(9)
+    root = fresh("sync")
+    reg = spark.createDataFrame([(5, "people-value", 1, json.dumps(PROFILE))],
+                                "schema_id int, subject string, version int, schema_json string")
+    msgs = []
+    for o in range(120):
+        key = rnd.choice(["hot", "hot", "a", "b", "c", None])
+        p = rnd.choice([0, 1])
+        kind = rnd.random()
+        if kind < 0.2:
+            value = None  # tombstone
+        elif kind < 0.25:
+            value = b"\x00\x00\x00\x00\x05\xff"  # undecodable
+        else:
+            body = w.string_bytes(key or "?") + w.long_bytes(o) + w.long_bytes(1) + w.string_bytes(f"n{o}")
+            value = w.frame(5, body)
+        msgs.append((None if key is None else key.encode(), value, "people", p, o, None, 0))
+    order = list(range(0, 120, 30))
+    rnd.shuffle(order)  # drops arrive out of offset order: late older updates
+    for i, start in enumerate(order):
+        topic_drop(spark, f"{root}/topic", f"drop={i}", msgs[start:start + 30])
+        q = full_sync_stream(spark, read_archive_stream(spark, f"{root}/topic", 1), reg, "people",
+                             "people_dead", f"{root}/ck", f"{root}/tables", subject="people-value")
+        q.awaitTermination()
+        seen = [m for m in msgs if any(s <= m[4] < s + 30 for s in order[:i + 1])]
+        newest = {}
+        for m in seen:
+            if m[0] is None or (m[1] is not None and m[1].endswith(b"\xff")):
+                continue
+            k = m[0].decode()
+            if k not in newest or (m[4], m[3]) > (newest[k][4], newest[k][3]):
+                newest[k] = m
+        want = {k: (m[4], m[3]) for k, m in newest.items() if m[1] is not None}
+        spark.catalog.refreshTable("people")
+        got = {r.visitor_key: (r.src_offset, r.src_partition) for r in spark.table("people").collect()}
+        assert got == want, i
+    dead = spark.table("people_dead").select("error").distinct().collect()
+    assert {r.error for r in dead} <= {"bad_body", "no_key"}
+    for t in ("people", "people_state", "people_dead"):
+        spark.sql(f"DROP TABLE {t}")

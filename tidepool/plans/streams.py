@@ -170,3 +170,16 @@ def micro_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return (audit.groupBy("batch_id")
             .agg(F.sum("n_messages").alias("n_messages"),
                  F.count(F.lit(1)).alias("n_topic_partitions")))
+
+
+def profile_full_sync_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the profile topic into a table kept equal to the newest live state per visitor."""
+    from tidepool.streaming.sync import full_sync_stream
+
+    root = run_folder(spark, "profile_full_sync")
+    live, dead = new_table_name("profiles"), new_table_name("profile_dead_letters")
+    q = full_sync_stream(spark, table_stream(spark, folder, "profile_messages"),
+                         table(spark, folder, "avro_schemas"), live, dead,
+                         checkpoint=f"{root}/checkpoint", table_root=f"{root}/tables")
+    q.awaitTermination()
+    return read_back(spark, live)
