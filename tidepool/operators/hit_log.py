@@ -18,10 +18,14 @@ INDEX_FIELDS = ("session_entry_title", "session_second_title", "is_bounce", "is_
 
 
 def unique_hits(hits: DataFrame, *columns: str) -> DataFrame:
-    """One row per hit_id, keeping ``columns`` (all columns when none are given)."""
+    """One row per hit_id, keeping ``columns`` (all columns when none are given).
+
+    Rows that share a hit_id are exact copies, so ``distinct`` over the projected columns
+    keeps one of each as a map-side combined hash aggregate.
+    """
     if columns:
         hits = hits.select(*dict.fromkeys(("hit_id",) + columns))
-    return hits.dropDuplicates(["hit_id"])
+    return hits.distinct()
 
 
 def duplicate_hits(hits: DataFrame) -> DataFrame:

@@ -75,10 +75,12 @@ def _offsets_option(topic: str, starting: str | Mapping[int, int]) -> str:
 def distinct_messages(messages: DataFrame, *columns: str) -> DataFrame:
     """One row per (topic, partition, offset), keeping the given columns.
 
-    Projecting before the de-duplication keeps the shuffle as narrow as the caller's need.
+    Rows that share a position are exact copies of one message, so a plain ``distinct``
+    over the projected columns keeps one of each: a hash aggregate, combined map-side.
+    Projecting first keeps the shuffle as narrow as the caller's need.
     """
     cols = list(dict.fromkeys(list(POSITION) + list(columns)))
-    return messages.select(*cols).dropDuplicates(list(POSITION))
+    return messages.select(*cols).distinct()
 
 
 def topic_scan(messages: DataFrame, topic: str,

@@ -41,10 +41,11 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
 
 
 def _in_ranges(ranges: list) -> F.Column:
+    """Rows of the given (topic, partition) offset spans [lo, hi]."""
     cond = F.lit(False)
     for r in ranges:
         cond = cond | ((F.col("topic") == r.topic) & (F.col("partition") == r.partition)
-                       & F.col("offset").between(r.from_offset, r.until_offset - 1))
+                       & F.col("offset").between(r.lo, r.hi))
     return cond
 
 
@@ -55,7 +56,8 @@ class AuditedAppend:
     ``after_write(batch_id)`` runs between the data writes and the audit write (a hook
     for per-batch side work, and for tests that interrupt a batch there).
     ``prepare`` turns the raw batch into the rows the outputs select from (for example
-    decoded messages); it runs once per batch and is kept in memory for all outputs.
+    decoded messages), one row per message position; it runs once per batch and is kept in
+    memory for all outputs.
     ``outputs`` maps a table name to a function of the prepared batch giving the rows
     for it (the target, a dead-letter table, ...); every output carries the position
     columns.  The audit table gets one row per (topic, partition) of the batch after all
@@ -82,20 +84,27 @@ class AuditedAppend:
             self._until = {(r.topic, r.partition): r.u for r in rows}
         return self._until
 
-    def new_ranges(self, batch: DataFrame) -> list:
-        """Offset ranges of the batch from each partition's committed end onwards.
+    def batch_ranges(self, batch: DataFrame) -> list:
+        """Per (topic, partition) of the batch, in one aggregate: the full offset range (to find
+        replayed rows) and the range from the partition's committed end onwards (to audit).
 
-        Consumption never moves back, so a range starts where the last committed one ended;
-        re-delivered positions below it are replays, and ranges never overlap.
+        Consumption never moves back, so an audited range starts where the last committed
+        one ended; re-delivered positions below it are replays, and ranges never overlap.
         """
         until = self.committed_until()
-        done = self.spark.createDataFrame(
-            [(t, p, u) for (t, p), u in until.items()],
-            "topic string, partition int, committed_until bigint")
-        pos = batch.select(*POSITION).distinct().join(done, ["topic", "partition"], "left")
-        fresh = pos.where(F.col("committed_until").isNull()
-                          | (F.col("offset") >= F.col("committed_until")))
-        return offset_ranges(fresh.select(*POSITION)).collect()
+        ends = F.lit(None).cast("bigint")
+        if until:
+            pairs = []
+            for (t, p), u in until.items():
+                pairs += [F.lit(f"{t}\u0000{p}"), F.lit(int(u))]
+            ends = F.create_map(*pairs)[F.concat_ws("\u0000", "topic", F.col("partition").cast("string"))]
+        fresh = F.when(ends.isNull() | (F.col("offset") >= ends), F.col("offset"))
+        return (batch.select(*POSITION, fresh.alias("fresh"))
+                .groupBy("topic", "partition")
+                .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                     F.min("fresh").alias("from_offset"), (F.max("fresh") + 1).alias("until_offset"),
+                     F.count("fresh").alias("n_messages"))
+                .collect())
 
     def committed(self, batch_id: int) -> bool:
         """Whether this batch id already wrote its audit rows (a replay after a crash)."""
@@ -110,7 +119,7 @@ class AuditedAppend:
             batch = self.prepare(batch)
         batch = batch.persist()
         try:
-            ranges = offset_ranges(batch).collect()
+            ranges = self.batch_ranges(batch)
             if not ranges:
                 return
             window = _in_ranges(ranges)
@@ -123,7 +132,7 @@ class AuditedAppend:
                 self.spark.catalog.refreshTable(table_name)
             if self.after_write is not None:
                 self.after_write(batch_id)
-            fresh = self.new_ranges(batch)
+            fresh = [r for r in ranges if r.n_messages > 0]
             audit = self.spark.createDataFrame(
                 [(self.query, int(batch_id), r.topic, int(r.partition), int(r.from_offset),
                   int(r.until_offset), int(r.n_messages)) for r in fresh], AUDIT_SCHEMA)
