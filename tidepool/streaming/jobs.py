@@ -95,22 +95,25 @@ def preview_bare_avro(stream: DataFrame, writer_json: str, checkpoint: str, mode
 def ingest_landing_csv(spark: SparkSession, landing_dir: str, sample_path: str, target: str,
                        checkpoint: str, trigger: dict | None = None, provider: str = "parquet",
                        table_root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append every new file of a landing directory to ``target`` as CSV records.
+                       max_files_per_trigger: int | None = None,
+                       file_format: str = "csv", sep: str = ",") -> StreamingQuery:
+    """Append every new file of a landing directory to ``target``.
 
     The target is created from the sample file's schema when absent (an unsupported
-    sample suffix is an error).  Comma separated, a header line, double-quote quoting with
-    doubled quotes, quoted line breaks kept, LF or CR LF, a leading byte-order mark
-    dropped; an empty unquoted field is null and every other field is kept exactly.  The
-    checkpoint records ingested files, so a restart reads only new ones.
+    sample suffix is an error).  ``file_format`` is ``csv`` (the default) or any other file
+    source Spark reads, such as ``parquet``.  CSV: ``sep`` separated, a header line,
+    double-quote quoting with doubled quotes, quoted line breaks kept, LF or CR LF, a
+    leading byte-order mark dropped; an empty unquoted field is null and every other field
+    is kept exactly.  The checkpoint records ingested files, so a restart reads only new
+    ones.
     """
     schema = sample_schema(spark, sample_path)
     create_table(spark, target, schema, provider=provider, location=_at(table_root, target))
-    reader = (spark.readStream.schema(schema).format("csv")
-              .option("header", "true").option("sep", ",").option("multiLine", "true")
-              .option("quote", '"').option("escape", '"')
-              .option("nullValue", "\u0000")
+    reader = (spark.readStream.schema(schema).format(file_format)
               .option("recursiveFileLookup", "true"))
+    if file_format == "csv":
+        reader = (reader.option("header", "true").option("sep", sep).option("multiLine", "true")
+                  .option("quote", '"').option("escape", '"').option("nullValue", "\u0000"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.load(landing_dir)
