@@ -49,10 +49,22 @@ def _in_ranges(ranges: list) -> F.Column:
     return cond
 
 
+INTENT_SCHEMA = T.StructType([T.StructField("query", T.StringType()),
+                              T.StructField("batch_id", T.LongType())])
+
+
 @dataclass
 class AuditedAppend:
     """Append the rows of each batch to ``target`` exactly once, keyed by message position.
 
+    Before writing, a batch records an intent row; after all outputs are written, it records
+    one audit row per (topic, partition) with the offset range it consumed.  Batches commit
+    in order, so on a restart a batch id at or below the last audited one is skipped, and a
+    batch id with an intent but no audit is a re-run of a batch that may have written part
+    of its rows: only then are its rows checked against the outputs.  Rows below a
+    partition's committed end (re-deliveries) are checked too; everything else is written
+    without reading the outputs, so the cost of a batch does not grow with the table.
+
     ``after_write(batch_id)`` runs between the data writes and the audit write (a hook
     for per-batch side work, and for tests that interrupt a batch there).
     ``prepare`` turns the raw batch into the rows the outputs select from (for example
@@ -60,8 +72,7 @@ class AuditedAppend:
     memory for all outputs.
     ``outputs`` maps a table name to a function of the prepared batch giving the rows
     for it (the target, a dead-letter table, ...); every output carries the position
-    columns.  The audit table gets one row per (topic, partition) of the batch after all
-    outputs are written.
+    columns.
     """
 
     spark: SparkSession
@@ -74,30 +85,49 @@ class AuditedAppend:
 
     def __post_init__(self):
         create_table(self.spark, self.audit_table, AUDIT_SCHEMA, location=self.audit_location)
+        self.intent_table = f"{self.audit_table}_intents"
+        create_table(self.spark, self.intent_table, INTENT_SCHEMA,
+                     location=f"{self.audit_location}_intents" if self.audit_location else None)
         self._until: dict[tuple[str, int], int] | None = None
+        self._last_audited = -1
+        self._last_intent = -1
+
+    def _load(self) -> None:
+        """Committed ends, last audited and last intended batch of this query (once per run)."""
+        if self._until is not None:
+            return
+        mine = F.col("query") == self.query
+        rows = (self.spark.table(self.audit_table).where(mine)
+                .groupBy("topic", "partition")
+                .agg(F.max("until_offset").alias("u"), F.max("batch_id").alias("b")).collect())
+        self._until = {(r.topic, r.partition): r.u for r in rows}
+        self._last_audited = max([r.b for r in rows], default=-1)
+        last = self.spark.table(self.intent_table).where(mine).agg(F.max("batch_id")).first()[0]
+        self._last_intent = -1 if last is None else last
 
     def committed_until(self) -> dict[tuple[str, int], int]:
-        """End of the committed offsets per (topic, partition), read once per run."""
-        if self._until is None:
-            rows = (self.spark.table(self.audit_table).where(F.col("query") == self.query)
-                    .groupBy("topic", "partition").agg(F.max("until_offset").alias("u")).collect())
-            self._until = {(r.topic, r.partition): r.u for r in rows}
+        """End of the committed offsets per (topic, partition)."""
+        self._load()
         return self._until
 
+    def _committed_end(self) -> F.Column:
+        until = self.committed_until()
+        if not until:
+            return F.lit(None).cast("bigint")
+        pairs = []
+        for (t, p), u in until.items():
+            pairs += [F.lit(f"{t}\u0000{p}"), F.lit(int(u))]
+        key = F.concat_ws("\u0000", "topic", F.col("partition").cast("string"))
+        return F.create_map(*pairs)[key]
+
     def batch_ranges(self, batch: DataFrame) -> list:
-        """Per (topic, partition) of the batch, in one aggregate: the full offset range (to find
-        replayed rows) and the range from the partition's committed end onwards (to audit).
+        """Per (topic, partition) of the batch, in one aggregate: the full offset range and the
+        range from the partition's committed end onwards (what the audit records).
 
         Consumption never moves back, so an audited range starts where the last committed
         one ended; re-delivered positions below it are replays, and ranges never overlap.
         """
-        until = self.committed_until()
-        ends = F.lit(None).cast("bigint")
-        if until:
-            pairs = []
-            for (t, p), u in until.items():
-                pairs += [F.lit(f"{t}\u0000{p}"), F.lit(int(u))]
-            ends = F.create_map(*pairs)[F.concat_ws("\u0000", "topic", F.col("partition").cast("string"))]
+        ends = self._committed_end()
         fresh = F.when(ends.isNull() | (F.col("offset") >= ends), F.col("offset"))
         return (batch.select(*POSITION, fresh.alias("fresh"))
                 .groupBy("topic", "partition")
@@ -107,14 +137,18 @@ class AuditedAppend:
                 .collect())
 
     def committed(self, batch_id: int) -> bool:
-        """Whether this batch id already wrote its audit rows (a replay after a crash)."""
-        done = (self.spark.table(self.audit_table)
-                .where((F.col("query") == self.query) & (F.col("batch_id") == batch_id)))
-        return not done.isEmpty()
+        """Whether this batch id already wrote its audit rows."""
+        self._load()
+        return batch_id <= self._last_audited
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.committed(batch_id):
             return
+        rerun = batch_id <= self._last_intent
+        if not rerun:
+            self.spark.createDataFrame([(self.query, int(batch_id))], INTENT_SCHEMA) \
+                .write.insertInto(self.intent_table)
+            self._last_intent = batch_id
         if self.prepare is not None:
             batch = self.prepare(batch)
         batch = batch.persist()
@@ -122,13 +156,18 @@ class AuditedAppend:
             ranges = self.batch_ranges(batch)
             if not ranges:
                 return
-            window = _in_ranges(ranges)
+            until = self.committed_until()
+            stale = [r for r in ranges if r.lo < until.get((r.topic, r.partition), r.lo)]
             for table_name, make_rows in self.outputs.items():
                 target = self.spark.table(table_name)
                 rows = make_rows(batch)
-                held = target.where(window).select(*POSITION)
-                new = rows.join(held, list(POSITION), "left_anti")
-                new.select(*target.columns).write.insertInto(table_name)
+                if rerun:
+                    rows = _without_held(rows, target, ranges)
+                elif stale:
+                    below = F.coalesce(F.col("offset") < self._committed_end(), F.lit(False))
+                    rows = rows.where(~below).unionByName(
+                        _without_held(rows.where(below), target, stale))
+                rows.select(*target.columns).write.insertInto(table_name)
                 self.spark.catalog.refreshTable(table_name)
             if self.after_write is not None:
                 self.after_write(batch_id)
@@ -140,10 +179,17 @@ class AuditedAppend:
             self.spark.catalog.refreshTable(self.audit_table)
             for r in fresh:
                 self._until[(r.topic, r.partition)] = int(r.until_offset)
+            self._last_audited = batch_id
         finally:
             batch.unpersist()
 
 
+def _without_held(rows: DataFrame, target: DataFrame, ranges: list) -> DataFrame:
+    """Rows whose position the target does not hold yet (read only within ``ranges``)."""
+    held = target.where(_in_ranges(ranges)).select(*POSITION)
+    return rows.join(held, list(POSITION), "left_anti")
+
+
 class DocumentWriter:
     """Per-partition document writer for ``writeStream.foreach``.
 
