@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json_text
 from tidepool.operators import decode
+from tidepool.session import cut_lineage
 from tidepool.sources.topics import ENVELOPE, POSITION, distinct_messages
 
 HIT_SUBJECT = "web-hits-value"
@@ -159,9 +160,11 @@ def event_time_disorder(hits: DataFrame, range_size: int = 1 << 20,
     """Per partition: how far hits run behind the latest event time seen earlier in offset order.
 
     The running maximum is computed inside fixed offset ranges and carried across ranges
-    through a small per-range summary, so no task holds a whole topic partition.
+    through a small per-range summary, so no task holds a whole topic partition.  The
+    input is materialised first (eagerly), since both branches read it.
     """
     t = F.unix_micros("server_time")
+    hits = cut_lineage(hits.select("topic", "partition", "offset", "server_time"))
     rows = hits.select("topic", "partition", "offset", t.alias("t"),
                        F.floor(F.col("offset") / range_size).alias("range"))
     in_w = (Window.partitionBy("topic", "partition", "range").orderBy("offset")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import cut_lineage
+
 PROFILE_FIELDS = ("visitor_id", "updated_at", "country", "language", "segment", "opt_out",
                   "email_sha256", "lifetime_value", "scores")
 
@@ -46,7 +48,10 @@ def history_scd2(changes: DataFrame, range_size: int = OFFSET_RANGE) -> DataFram
 
     Versions are ordered by (offset, partition) inside fixed offset ranges per key; a
     summary per (key, range) carries version counts and the next change across ranges.
+    The input is materialised first (eagerly), since both branches read it.
     """
+    changes = cut_lineage(changes.select("visitor_key", "partition", "offset", "is_delete",
+                                         "updated_at", "country", "segment", "lifetime_value"))
     rows = (changes.where(F.col("visitor_key").isNotNull())
             .withColumn("_r", F.floor(F.col("offset") / range_size)))
     order = [F.col("offset"), F.col("partition")]

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import cut_lineage
+
 GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 15 * 60
 
@@ -24,8 +26,11 @@ def assign_sessions(hits: DataFrame, visitor: str = "visitor_id", time: str = "s
     """Add ``session_start`` (time of the session's first hit) and ``hit_seq`` (from 1).
 
     A hit starts a session when it is the visitor's first or comes more than
-    ``gap_seconds`` after the previous hit in (time, tie) order.
+    ``gap_seconds`` after the previous hit in (time, tie) order.  The input is read by
+    several branches of the plan, so it is first materialised in the shared checkpoint
+    folder (an eager step): costly input work, such as decoding, then runs once.
     """
+    hits = cut_lineage(hits)
     gap = gap_seconds * 1_000_000
     t = F.unix_micros(time)
     rows = hits.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
