@@ -35,10 +35,15 @@ JAVA_BODIES = [
 ]
 
 
+# Both readers: the closure reader and the generated one must agree everywhere.
+READERS = [avro.compile_reader, avro.compile_fast_reader]
+
+
+@pytest.mark.parametrize("compile_reader", READERS)
 @pytest.mark.parametrize("schema_id,hex_body,expected", JAVA_BODIES)
-def test_decodes_bytes_from_the_java_library(schema_id, hex_body, expected):
+def test_decodes_bytes_from_the_java_library(schema_id, hex_body, expected, compile_reader):
     schema = EVENT_V1 if schema_id == 1 else EVENT_V2
-    reader = avro.compile_reader(avro.parse_schema(schema))
+    reader = compile_reader(avro.parse_schema(schema))
     assert avro.decode_exact(reader, bytes.fromhex(hex_body)) == expected
 
 
@@ -105,10 +110,11 @@ def coverage_body(variant: int) -> tuple[bytes, tuple]:
     return body, expected
 
 
+@pytest.mark.parametrize("compile_reader", READERS)
 @pytest.mark.parametrize("variant", [0, 1])
-def test_round_trip_of_every_type(variant):
+def test_round_trip_of_every_type(variant, compile_reader):
     body, expected = coverage_body(variant)
-    reader = avro.compile_reader(avro.parse_schema(COVERAGE))
+    reader = compile_reader(avro.parse_schema(COVERAGE))
     assert avro.decode_exact(reader, body) == expected
 
 
@@ -124,14 +130,16 @@ def test_coverage_types_in_spark():
 
 
 @pytest.mark.parametrize("body", [
+    b"\x02" + b"\xff" * 11,                # varint longer than ten bytes
     b"",                                   # nothing at all
     bytes.fromhex("00eeb4f588e2f586"),     # truncated
     bytes.fromhex("0100800108000000000000000000") + b"\x00",  # trailing byte
     bytes.fromhex("01008001") + w.long_bytes(5) + bytes(8) + b"\x00",  # enum index out of range
     w.long_bytes(1) + b"\x00\x00" + w.long_bytes(-4),  # negative string length further on
 ])
-def test_bad_bodies_are_rejected(body):
-    reader = avro.compile_reader(avro.parse_schema(EVENT_V1))
+@pytest.mark.parametrize("compile_reader", READERS)
+def test_bad_bodies_are_rejected(body, compile_reader):
+    reader = compile_reader(avro.parse_schema(EVENT_V1))
     with pytest.raises(avro.AvroError):
         avro.decode_exact(reader, body)
 
@@ -204,3 +212,33 @@ def test_bare_decoder_modes(spark):
     assert rows[0].event_type == "view" and all(v is None for v in rows[1])
     with pytest.raises(Exception):
         decode.decode_bare(msgs, json.dumps(EVENT_V1), mode="FAILFAST").collect()
+
+
+def _outcome(reader, body):
+    try:
+        return avro.decode_exact(reader, body)
+    except avro.AvroError:
+        return "rejected"
+
+
+def test_readers_agree_on_random_bytes():
+    import random
+
+    rnd = random.Random(13)
+    schemas = [EVENT_V1, EVENT_V2, COVERAGE]
+    pairs = [(avro.compile_reader(avro.parse_schema(s)), avro.compile_fast_reader(avro.parse_schema(s)))
+             for s in schemas]
+    good = [bytes.fromhex(b) for _, b, _ in JAVA_BODIES] + [coverage_body(0)[0], coverage_body(1)[0]]
+    for _ in range(3000):
+        base = bytearray(rnd.choice(good))
+        for _ in range(rnd.randint(0, 3)):
+            op = rnd.random()
+            if op < 0.4 and base:
+                base[rnd.randrange(len(base))] = rnd.randrange(256)
+            elif op < 0.7 and base:
+                del base[rnd.randrange(len(base)):]
+            else:
+                base += bytes(rnd.randrange(256) for _ in range(rnd.randint(1, 4)))
+        body = bytes(base)
+        for slow, fast in pairs:
+            assert _outcome(slow, body) == _outcome(fast, body)

@@ -604,3 +604,156 @@ def _has_temporal(dt: T.DataType) -> bool:
     if isinstance(dt, T.StructType):
         return any(_has_temporal(f.dataType) for f in dt.fields)
     return False
+
+
+# --------------------------------------------------------------------------- generated readers
+
+
+class _Emitter:
+    """Writes the Python source of a reader for one schema, with varints decoded inline.
+
+    Record, primitive, enum, union, array and map nodes are emitted as straight-line code;
+    fixed and decimal values call the closure readers.  The generated function decodes the
+    same values and rejects the same inputs as :func:`compile_reader`, several times faster,
+    because it makes no call per field.
+    """
+
+    def __init__(self):
+        self.lines: list[str] = []
+        self.env: dict[str, Any] = {"AvroError": AvroError, "_D": _DOUBLE, "_F": _FLOAT}
+        self.count = 0
+
+    def name(self, stem: str) -> str:
+        self.count += 1
+        return f"{stem}{self.count}"
+
+    def put(self, depth: int, text: str) -> None:
+        self.lines.append("    " * depth + text)
+
+    def varint(self, depth: int, var: str) -> None:
+        b, v, s = self.name("_b"), self.name("_v"), self.name("_s")
+        self.put(depth, f"{b} = buf[pos]; pos += 1; {v} = {b} & 0x7F")
+        self.put(depth, f"if {b} & 0x80:")
+        self.put(depth + 1, f"{s} = 7")
+        self.put(depth + 1, "while True:")
+        self.put(depth + 2, f"{b} = buf[pos]; pos += 1; {v} |= ({b} & 0x7F) << {s}")
+        self.put(depth + 2, f"if not {b} & 0x80: break")
+        self.put(depth + 2, f"{s} += 7")
+        self.put(depth + 2, f"if {s} > 63: raise AvroError('varint longer than 10 bytes')")
+        self.put(depth, f"{var} = ({v} >> 1) ^ -({v} & 1)")
+
+    def length(self, depth: int, var: str) -> None:
+        self.varint(depth, var)
+        self.put(depth, f"if {var} < 0 or pos + {var} > L: raise AvroError('invalid length')")
+
+    def value(self, node: dict, depth: int, var: str) -> None:
+        kind = node["type"]
+        logical = node.get("logicalType")
+        if (kind in ("bytes", "fixed") and logical == "decimal") or kind == "fixed":
+            helper = self.name("_h")
+            self.env[helper] = compile_reader(node)
+            self.put(depth, f"{var}, pos = {helper}(buf, pos)")
+        elif kind == "null":
+            self.put(depth, f"{var} = None")
+        elif kind == "boolean":
+            b = self.name("_b")
+            self.put(depth, f"{b} = buf[pos]")
+            self.put(depth, f"if {b} > 1: raise AvroError('invalid boolean')")
+            self.put(depth, f"{var} = {b} == 1; pos += 1")
+        elif kind == "int":
+            self.varint(depth, var)
+            self.put(depth, f"if not -2147483648 <= {var} < 2147483648: raise AvroError('int out of range')")
+        elif kind == "long":
+            self.varint(depth, var)
+            if logical in ("timestamp-millis", "local-timestamp-millis"):
+                self.put(depth, f"{var} = {var} * 1000")
+        elif kind in ("float", "double"):
+            size, fn = (4, "_F") if kind == "float" else (8, "_D")
+            self.put(depth, f"if pos + {size} > L: raise AvroError('truncated {kind}')")
+            self.put(depth, f"{var} = {fn}(buf, pos)[0]; pos += {size}")
+        elif kind in ("string", "bytes"):
+            n = self.name("_n")
+            self.length(depth, n)
+            text = ".decode('utf-8', 'replace')" if kind == "string" else ""
+            self.put(depth, f"{var} = buf[pos:pos + {n}]{text}; pos += {n}")
+        elif kind == "enum":
+            symbols = self.name("_sym")
+            self.env[symbols] = tuple(node["symbols"])
+            i = self.name("_i")
+            self.varint(depth, i)
+            self.put(depth, f"if not 0 <= {i} < {len(node['symbols'])}: raise AvroError('enum index out of range')")
+            self.put(depth, f"{var} = {symbols}[{i}]")
+        elif kind == "record":
+            parts = []
+            for f in node["fields"]:
+                part = self.name("_f")
+                self.value(f["type"], depth, part)
+                parts.append(part)
+            self.put(depth, f"{var} = ({', '.join(parts)}{',' if len(parts) == 1 else ''})")
+        elif kind in ("array", "map"):
+            self.block(node, depth, var)
+        elif kind == "union":
+            self.union(node, depth, var)
+        else:
+            raise AvroError(f"unsupported Avro type {kind}")
+
+    def block(self, node: dict, depth: int, var: str) -> None:
+        is_map = node["type"] == "map"
+        item = node["values"] if is_map else node["items"]
+        c, x, k = self.name("_c"), self.name("_x"), self.name("_k")
+        self.put(depth, f"{var} = []")
+        self.varint(depth, c)
+        self.put(depth, f"while {c} != 0:")
+        self.put(depth + 1, f"if {c} < 0:")
+        self.put(depth + 2, f"{c} = -{c}")
+        self.varint(depth + 2, self.name("_skip"))
+        least = 1 if is_map else _min_size(item)
+        self.put(depth + 1, f"if {c} * {least} > L - pos or {c} > L * 8 + 64: raise AvroError('invalid length')")
+        self.put(depth + 1, f"for _ in range({c}):")
+        if is_map:
+            n = self.name("_n")
+            self.length(depth + 2, n)
+            self.put(depth + 2, f"{k} = buf[pos:pos + {n}].decode('utf-8', 'replace'); pos += {n}")
+            self.value(item, depth + 2, x)
+            self.put(depth + 2, f"{var}.append(({k}, {x}))")
+        else:
+            self.value(item, depth + 2, x)
+            self.put(depth + 2, f"{var}.append({x})")
+        self.varint(depth + 1, c)
+
+    def union(self, node: dict, depth: int, var: str) -> None:
+        branches = node["branches"]
+        ok, _ = _nullable_union(node)
+        kinds = sorted(b["type"] for b in branches if b["type"] != "null")
+        i = self.name("_u")
+        self.varint(depth, i)
+        self.put(depth, f"if not 0 <= {i} < {len(branches)}: raise AvroError('union index out of range')")
+        if ok or kinds in (["int", "long"], ["double", "float"]):
+            for j, b in enumerate(branches):
+                self.put(depth, f"{'if' if j == 0 else 'elif'} {i} == {j}:")
+                self.value(b, depth + 1, var)
+            return
+        members = [j for j, b in enumerate(branches) if b["type"] != "null"]
+        width = len(members)
+        for j, b in enumerate(branches):
+            self.put(depth, f"{'if' if j == 0 else 'elif'} {i} == {j}:")
+            if b["type"] == "null":
+                self.put(depth + 1, f"{var} = None")
+                continue
+            tmp = self.name("_m")
+            self.value(b, depth + 1, tmp)
+            slots = ["None"] * width
+            slots[members.index(j)] = tmp
+            self.put(depth + 1, f"{var} = ({', '.join(slots)}{',' if width == 1 else ''})")
+
+
+def compile_fast_reader(node: dict) -> Callable[[bytes, int], tuple[Any, int]]:
+    """Generated-code reader for a parsed schema node (same results as :func:`compile_reader`)."""
+    em = _Emitter()
+    em.put(0, "def read(buf, pos):")
+    em.put(1, "L = len(buf)")
+    em.value(node, 1, "_out")
+    em.put(1, "return _out, pos")
+    source = "\n".join(em.lines)
+    exec(compile(source, "<avro-reader>", "exec"), em.env)
+    return em.env["read"]

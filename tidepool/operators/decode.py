@@ -103,7 +103,7 @@ def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
                 proj = avro.projection(node, reader_node)
             except avro.AvroError:
                 proj = None
-            prepared[sid] = (avro.compile_reader(node), proj)
+            prepared[sid] = (avro.compile_fast_reader(node), proj)
         width = len(reader_struct.fields)
         empty = (None,) * width
         for batch in batches:
@@ -171,7 +171,7 @@ def decode_bare(messages: DataFrame, writer_json: str, mode: str = "PERMISSIVE",
     out_schema = T.StructType(kept + [T.StructField(f.name, f.dataType, True) for f in record.fields])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = avro.compile_reader(avro.parse_schema(writer_json))
+        reader = avro.compile_fast_reader(avro.parse_schema(writer_json))
         width = len(record.fields)
         empty = (None,) * width
         for batch in batches:
