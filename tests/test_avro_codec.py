@@ -242,3 +242,19 @@ def test_readers_agree_on_random_bytes():
         body = bytes(base)
         for slow, fast in pairs:
             assert _outcome(slow, body) == _outcome(fast, body)
+
+
+def test_reader_coverage_counts_what_each_version_can_read(spark):
+    from tidepool.operators import messages
+
+    no_default = {**EVENT_V1, "fields": EVENT_V1["fields"] + [{"name": "channel", "type": "string"}]}
+    reg = registry(spark, [(1, 1, EVENT_V1), (2, 2, EVENT_V2), (3, 3, no_default)])
+    schemas = decode.subject_schemas(reg, "events-value")
+    bodies = [w.frame(1, bytes.fromhex(JAVA_BODIES[0][1]))] * 3 + [w.frame(2, bytes.fromhex(JAVA_BODIES[2][1]))]
+    bodies += [b"\x00\x00", w.frame(1, b"\x01")]  # made-up unreadable values
+    msgs = spark.createDataFrame([("t", 0, i, b) for i, b in enumerate(bodies)],
+                                 "topic string, partition int, offset bigint, value binary")
+    decoded = decode.decode_framed(msgs, schemas)
+    got = {r.reader_version: (r.n_readable, r.n_decodable) for r in
+           messages.reader_coverage(decoded, schemas, "events-value").collect()}
+    assert got == {1: (4, 4), 2: (4, 4), 3: (1, 4)}

@@ -183,3 +183,32 @@ def event_time_disorder(hits: DataFrame, range_size: int = 1 << 20,
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(F.col("lateness_s") > threshold_s, 1)).alias("n_out_of_order"),
                  F.max("lateness_s").alias("max_lateness_s")))
+
+
+def reader_coverage(decoded: DataFrame, schemas: dict[int, tuple[int, str]], subject: str) -> DataFrame:
+    """Per registered version of a subject: how many decodable messages it could read.
+
+    ``decoded`` holds framed messages with ``schema_id`` and ``error``.  Messages are
+    counted per writer schema (a map-side combined aggregate); which reader can read
+    which writer follows Avro schema resolution over the registry's few versions.
+    """
+    from tidepool.functions import avro
+
+    parsed = {sid: avro.parse_schema(js) for sid, (_, js) in schemas.items()}
+    pairs = [(schemas[r][0], r, w, avro.can_read(parsed[w], parsed[r]))
+             for r in parsed for w in parsed]
+    spark = decoded.sparkSession
+    matrix = spark.createDataFrame(
+        pairs, "reader_version int, reader_schema_id int, schema_id int, readable boolean")
+    per_writer = (good_rows(decoded).groupBy("schema_id")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy())
+    per_writer = per_writer.withColumn("n_decodable", total)
+    return (matrix.join(per_writer, "schema_id", "left")
+            .groupBy("reader_version", "reader_schema_id")
+            .agg(F.coalesce(F.sum(F.when(F.col("readable"), F.col("n"))), F.lit(0)).alias("n_readable"),
+                 F.coalesce(F.max("n_decodable"), F.lit(0)).alias("n_decodable"))
+            .select(F.lit(subject).alias("subject"), "reader_version", "reader_schema_id",
+                    "n_readable", "n_decodable",
+                    F.when(F.col("n_decodable") > 0, F.col("n_readable") / F.col("n_decodable"))
+                    .alias("share")))

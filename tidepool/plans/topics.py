@@ -232,3 +232,15 @@ WITH r AS (SELECT topic, "partition", key, "offset", value, "timestamp",
            FROM profile_messages WHERE key IS NOT NULL)
 SELECT topic, "partition", key, "offset", value, "timestamp" FROM r WHERE rn = 1
 """
+
+
+def schema_rollout_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of decodable hit messages each registered hit schema version could read."""
+    from tidepool.operators import decode
+
+    registry = table(spark, folder, "avro_schemas")
+    schemas = decode.subject_schemas(registry, messages.HIT_SUBJECT)
+    decoded = messages.decode_topic(_topic(spark, folder, "hit_messages"), registry,
+                                    messages.HIT_SUBJECT)
+    return messages.reader_coverage(decoded.select("schema_id", "error"), schemas,
+                                    messages.HIT_SUBJECT)
