@@ -38,13 +38,17 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
                        target: str, dead_letters: str, audit: str, checkpoint: str,
                        trigger: dict | None = None, provider: str = "parquet",
                        table_root: str | None = None,
-                       after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+                       after_write: Callable[[int], None] | None = None,
+                       dedupe: bool = True) -> StreamingQuery:
     """Decode registry-framed Avro messages and append them to ``target`` exactly once.
 
     The target is created from the subject's reader schema (position and schema_id
     first) when absent and never dropped.  Undecodable messages go to ``dead_letters``
     with their envelope and reason; tombstones go nowhere.  Each batch's offset ranges
-    are audited after its writes; a replayed batch adds no rows.
+    are audited after its writes; a replayed batch adds no rows.  ``dedupe`` drops
+    repeated copies of a position within a batch, as an archive of a topic can hold;
+    a Kafka source never repeats a position in a batch, so pass False there to save the
+    shuffle.
     """
     schemas = decode.subject_schemas(registry, subject)
     reader = decode.default_reader(schemas)
@@ -57,7 +61,7 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
     fields = avro.record_struct(avro.parse_schema(reader)).names
 
     def prepare(batch: DataFrame) -> DataFrame:
-        rows = distinct_messages(batch, *ENVELOPE.names)
+        rows = distinct_messages(batch, *ENVELOPE.names) if dedupe else batch.select(*ENVELOPE.names)
         return decode.decode_framed(rows, schemas, reader, keep_value=True)
 
     def good(decoded: DataFrame) -> DataFrame:
@@ -152,7 +156,10 @@ def run_json_actions(stream: DataFrame, action: Callable[[dict], object] | None,
     """Call ``action`` once per JSON-object message, in offset order within each partition.
 
     Each batch is repartitioned by topic partition and sorted by offset, so the calls of
-    one topic partition run in order in one task; partitions run in parallel.  Calls are
+    one topic partition run in order in one task; partitions run in parallel.  Ordered
+    calls are sequential per topic partition by nature, as in a consumer group; the rows
+    stream through the task (the sort spills), and the source's per-trigger limit
+    (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``) bounds each batch.  Calls are
     recorded in ``calls_table`` (position and value text); non-objects and unparsable
     values go to ``dead_letters``.  With no action, nothing is called or recorded.  The
     checkpoint makes a restart resume after the last processed batch.
@@ -312,11 +319,12 @@ def batch_report(stream: DataFrame, target: str, report: str, checkpoint: str,
 
 def ingest_tracker_json(spark: SparkSession, stream: DataFrame, target: str, dead_letters: str,
                         audit: str, checkpoint: str, trigger: dict | None = None,
-                        provider: str = "parquet", table_root: str | None = None) -> StreamingQuery:
+                        provider: str = "parquet", table_root: str | None = None,
+                        dedupe: bool = True) -> StreamingQuery:
     """Parse tracker JSON into a typed table; values that are not JSON objects are dead letters.
 
     The table is created if absent; appends are audited per batch like the hit ingest, so a
-    restart from the checkpoint adds no duplicates.
+    restart from the checkpoint adds no duplicates.  ``dedupe`` as in the hit ingest.
     """
     from tidepool.operators import tracker
 
@@ -326,7 +334,8 @@ def ingest_tracker_json(spark: SparkSession, stream: DataFrame, target: str, dea
                  location=_at(table_root, dead_letters))
 
     def prepare(batch: DataFrame) -> DataFrame:
-        rows = distinct_messages(batch, *ENVELOPE.names).where(F.col("value").isNotNull())
+        rows = distinct_messages(batch, *ENVELOPE.names) if dedupe else batch.select(*ENVELOPE.names)
+        rows = rows.where(F.col("value").isNotNull())
         v = json_text.parse(F.col("value").cast("string"))
         return rows.withColumn("v", v).withColumn("error", json_text.object_error(F.col("v")))
 
