@@ -226,3 +226,44 @@ def test_full_sync_keeps_the_newest_live_state_after_every_batch(spark):
     assert {r.error for r in dead} <= {"bad_body", "no_key"}
     for t in ("people", "people_state", "people_dead"):
         spark.sql(f"DROP TABLE {t}")
+
+
+def test_announced_files_later_file_wins_across_batches(spark):
+    import datetime
+
+    from pyspark.sql import types as T
+
+    from tidepool.streaming.files import ingest_announced_files
+
+    root = fresh("announced")
+    schema = T.StructType([T.StructField("visitor_id", T.StringType()), T.StructField("v", T.LongType())])
+    files = {"a": [("x", 1), ("y", 1)], "b": [("x", 2), ("z", 2)], "c": [("y", 3)]}
+    for name, rows in files.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/files/{name}.parquet")
+    t0 = datetime.datetime(2026, 3, 2)
+
+    def notice(path, minutes, offset):
+        body = json.dumps({"event": "put", "body": {"name": path}}).encode()
+        return (b"k", body, "notices", 0, offset, t0 + datetime.timedelta(minutes=minutes), 0)
+
+    drops = [
+        [notice(f"{root}/files/b.parquet", 10, 0), (b"k", b"{oops", "notices", 0, 1, t0, 0)],
+        [notice(f"{root}/files/a.parquet", 5, 2),   # late notice of an older file: loses to b
+         notice(f"{root}/files/b.parquet", 30, 3),  # re-announced: not read again
+         notice(f"{root}/files/missing.parquet", 31, 4),
+         notice(f"{root}/files/c.parquet", 40, 5)],
+    ]
+    for i, rows in enumerate(drops):
+        topic_drop(spark, f"{root}/topic", f"drop={i}", rows)
+        q = ingest_announced_files(spark, read_archive_stream(spark, f"{root}/topic", 1), "latest",
+                                   "latest_dead", schema, f"{root}/ck", f"{root}/tables")
+        q.awaitTermination()
+    spark.catalog.refreshTable("latest")
+    got = {r.visitor_id: (r.v, r.file_path.rsplit("/", 1)[-1]) for r in spark.table("latest").collect()}
+    assert got == {"x": (2, "b.parquet"), "y": (3, "c.parquet"), "z": (2, "b.parquet")}
+    dead = sorted((r.offset, r.error) for r in spark.table("latest_dead").collect())
+    assert dead == [(1, "not_json"), (4, "missing_file")]
+    files_read = [r.file_path.rsplit("/", 1)[-1] for r in spark.table("latest_files").collect()]
+    assert sorted(files_read) == ["a.parquet", "b.parquet", "c.parquet"]
+    for t in ("latest", "latest_dead", "latest_files"):
+        spark.sql(f"DROP TABLE {t}")
