@@ -258,3 +258,16 @@ def test_reader_coverage_counts_what_each_version_can_read(spark):
     got = {r.reader_version: (r.n_readable, r.n_decodable) for r in
            messages.reader_coverage(decoded, schemas, "events-value").collect()}
     assert got == {1: (4, 4), 2: (4, 4), 3: (1, 4)}
+
+
+def test_projected_reader_equals_decode_then_project():
+    v1, v2 = avro.parse_schema(EVENT_V1), avro.parse_schema(EVENT_V2)
+    promoted = {**EVENT_V2, "fields": [{"name": "event_id", "type": "double"}] + EVENT_V2["fields"][1:]}
+    for writer, reader in ((v1, v2), (v2, v1), (v1, avro.parse_schema(promoted)), (v2, v2)):
+        proj = avro.projection(writer, reader)
+        fast = avro.compile_fast_reader(writer, proj)
+        slow = avro.compile_reader(writer)
+        for _, hex_body, _ in JAVA_BODIES:
+            body = bytes.fromhex(hex_body)
+            a, b = _outcome(fast, body), _outcome(slow, body)
+            assert a == (b if b == "rejected" else proj.apply(b))

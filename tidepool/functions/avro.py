@@ -747,12 +747,39 @@ class _Emitter:
             self.put(depth + 1, f"{var} = ({', '.join(slots)}{',' if width == 1 else ''})")
 
 
-def compile_fast_reader(node: dict) -> Callable[[bytes, int], tuple[Any, int]]:
-    """Generated-code reader for a parsed schema node (same results as :func:`compile_reader`)."""
+def compile_fast_reader(node: dict, project: Projection | None = None
+                        ) -> Callable[[bytes, int], tuple[Any, int]]:
+    """Generated-code reader for a parsed schema node (same results as :func:`compile_reader`).
+
+    With ``project`` (a writer-to-reader :class:`Projection` of a record node) the reader
+    returns the reader schema's tuple directly, as ``project.apply`` would.
+    """
     em = _Emitter()
     em.put(0, "def read(buf, pos):")
     em.put(1, "L = len(buf)")
-    em.value(node, 1, "_out")
+    if project is None:
+        em.value(node, 1, "_out")
+    else:
+        if node["type"] != "record":
+            raise AvroError("a projection needs a record schema")
+        parts = []
+        for f in node["fields"]:
+            part = em.name("_f")
+            em.value(f["type"], 1, part)
+            parts.append(part)
+        out = []
+        for src in project.sources:
+            if src[0] == "default":
+                const = em.name("_def")
+                em.env[const] = src[1]
+                out.append(const)
+            elif src[2] is None:
+                out.append(parts[src[1]])
+            else:
+                conv = em.name("_conv")
+                em.env[conv] = src[2]
+                out.append(f"(None if {parts[src[1]]} is None else {conv}({parts[src[1]]}))")
+        em.put(1, f"_out = ({', '.join(out)}{',' if len(out) == 1 else ''})")
     em.put(1, "return _out, pos")
     source = "\n".join(em.lines)
     exec(compile(source, "<avro-reader>", "exec"), em.env)

@@ -75,7 +75,7 @@ def framed_output_schema(passthrough: T.StructType, reader_json: str) -> T.Struc
 
 def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
                   reader_json: str | None = None, value_col: str = "value",
-                  keep_value: bool = False) -> DataFrame:
+                  keep_value: bool | str = False) -> DataFrame:
     """Decode registry-framed Avro in ``value_col`` with each message's writer schema.
 
     Output: every input column except ``value_col``, then ``schema_id`` (null when the
@@ -83,7 +83,9 @@ def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
     short_frame, bad_magic, unknown_schema, bad_body, incompatible_schema) and the reader
     schema's fields, all null on error.  A null value gives null schema_id, error and
     fields; callers decide whether it is a tombstone.  ``keep_value`` also keeps the raw
-    bytes, as column ``_message_value``, for dead-letter rows.
+    bytes, as column ``_message_value``, for dead-letter rows: True keeps them on every
+    row, ``"errors"`` only on rows with an error (the rest null), which keeps a decoded
+    batch small when only its dead letters need the bytes.
     """
     reader_json = reader_json or default_reader(schemas)
     passthrough = T.StructType(
@@ -103,7 +105,8 @@ def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
                 proj = avro.projection(node, reader_node)
             except avro.AvroError:
                 proj = None
-            prepared[sid] = (avro.compile_fast_reader(node), proj)
+            # A resolvable writer decodes straight into the reader's field order.
+            prepared[sid] = (avro.compile_fast_reader(node, proj), proj is not None)
         width = len(reader_struct.fields)
         empty = (None,) * width
         for batch in batches:
@@ -138,13 +141,17 @@ def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
                     errors.append(BAD_BODY)
                     rows.append(empty)
                     continue
-                if entry[1] is None:
+                if not entry[1]:
                     errors.append(INCOMPATIBLE_SCHEMA)
                     rows.append(empty)
                     continue
                 errors.append(None)
-                rows.append(entry[1].apply(rec))
+                rows.append(rec)
             cols = [batch.column(name) for name in keep]
+            if keep_value == "errors":
+                raw_at = keep.index(value_col)
+                cols[raw_at] = pa.array([v if e is not None else None for v, e in zip(values, errors)],
+                                        pa.binary())
             cols.append(pa.array(ids, pa.int32()))
             cols.append(pa.array(errors, pa.string()))
             columns = list(zip(*rows)) if rows else [[] for _ in range(width)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import messages
 from tidepool.operators.hit_log import INDEX_FIELDS
-from tidepool.session import run_folder, table
+from tidepool.session import is_directory, run_folder, table
 from tidepool.sources.topics import ENVELOPE
 from tidepool.streaming import jobs
 
@@ -26,11 +26,18 @@ HIT_COLUMNS = ("topic", "partition", "offset", "schema_id", "hit_id", "visitor_i
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema=ENVELOPE,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the rows of ``<folder>/<name>.parquet`` (and of files later added under that name)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the rows of table ``<folder>/<name>.parquet``, and of files later added to it.
+
+    A table stored as a folder of part files is streamed by its path; a table stored as
+    one file is streamed from its folder, filtered to that file name.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_directory(spark, path):
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def read_back(spark: SparkSession, name: str) -> DataFrame:

@@ -62,7 +62,7 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
 
     def prepare(batch: DataFrame) -> DataFrame:
         rows = distinct_messages(batch, *ENVELOPE.names) if dedupe else batch.select(*ENVELOPE.names)
-        return decode.decode_framed(rows, schemas, reader, keep_value=True)
+        return decode.decode_framed(rows, schemas, reader, keep_value="errors")
 
     def good(decoded: DataFrame) -> DataFrame:
         return messages.good_rows(decoded).select(*POSITION, "schema_id", *fields)
