@@ -267,3 +267,29 @@ def test_announced_files_later_file_wins_across_batches(spark):
     assert sorted(files_read) == ["a.parquet", "b.parquet", "c.parquet"]
     for t in ("latest", "latest_dead", "latest_files"):
         spark.sql(f"DROP TABLE {t}")
+
+
+def test_ingest_does_not_depend_on_batch_split(spark):
+    reg = registry(spark, [(1, 1, EVENT_V1)])
+    root = fresh("split")
+    messages = event_messages(0, 50, 0) + event_messages(0, 35, 1) + event_messages(10, 20, 0)
+    for i in range(5):
+        topic_drop(spark, f"{root}/topic", f"drop={i}", messages[i::5])
+    tables = {}
+    for per_trigger in (1, 5):
+        names = (f"split{per_trigger}", f"split{per_trigger}_dead", f"split{per_trigger}_audit")
+        q = jobs.ingest_framed_avro(spark, read_archive_stream(spark, f"{root}/topic", per_trigger), reg,
+                                    "events-value", *names, checkpoint=f"{root}/ck{per_trigger}",
+                                    table_root=f"{root}/tables{per_trigger}")
+        q.awaitTermination()
+        for n in names:
+            spark.catalog.refreshTable(n)
+        good = sorted(tuple(r) for r in spark.table(names[0]).collect())
+        dead = sorted((r.partition, r.offset) for r in spark.table(names[1]).collect())
+        tables[per_trigger] = (good, dead)
+        positions = {(m[3], m[4]) for m in messages}
+        tombstones = {(m[3], m[4]) for m in messages if m[1] is None}
+        assert len(good) + len(dead) + len(tombstones) == len(positions)
+        for n in names:
+            spark.sql(f"DROP TABLE {n}")
+    assert tables[1] == tables[5]
