@@ -185,3 +185,26 @@ def test_profile_sync_and_history_match_brute_force(spark):
         got_h = {(r.visitor_key, r.version, r.src_offset, r.next_offset, r.ended_by_delete,
                   r.is_current, r.country) for r in profiles.history_scd2(df, range_size=size).collect()}
         assert got_h == history
+
+
+def test_session_field_audit_counts_disagreements(spark):
+    rows = made_up_hits(21, n=200)
+    truth = brute_sessions(rows)
+    stored = []
+    flipped = {"is_exit": 0, "session_second_title": 0}
+    for i, (h, v, t, title, rev) in enumerate(rows):
+        _, _, _, entry, exit_, bounce, t1, t2 = truth[h]
+        if i % 9 == 0:  # made-up corruption of the stored flag
+            exit_ = not exit_
+            flipped["is_exit"] += 1
+        if i % 13 == 0:  # made-up corruption of the stored title
+            t2 = "wrong"
+            flipped["session_second_title"] += (truth[h][7] != "wrong")
+        stored.append(Row(hit_id=h, visitor_id=v, server_time=EPOCH + datetime.timedelta(microseconds=t),
+                          page_title=title, is_entry=entry, is_exit=exit_, is_bounce=bounce,
+                          session_entry_title=t1, session_second_title=t2))
+    out = sessions.session_field_audit(spark.createDataFrame(stored), bucket_seconds=300).collect()
+    assert sum(r.n_hits for r in out) == len(rows)
+    assert sum(r.is_exit_mismatch for r in out) == flipped["is_exit"]
+    assert sum(r.session_second_title_mismatch for r in out) == flipped["session_second_title"]
+    assert sum(r.is_entry_mismatch + r.is_bounce_mismatch + r.session_entry_title_mismatch for r in out) == 0

@@ -108,3 +108,23 @@ def session_summary(hits: DataFrame, visitor: str = "visitor_id", **kw) -> DataF
             .select(visitor, "session_start", "session_end", "n_hits",
                     ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000.0)
                     .alias("duration_s"), "entry_url", "exit_url", "revenue"))
+
+
+# Session fields a hit row stores, compared with the rebuilt ones.
+STORED_FIELDS = ("is_entry", "is_exit", "is_bounce", "session_entry_title", "session_second_title")
+
+
+def session_field_audit(hits: DataFrame, **kw) -> DataFrame:
+    """Per day, how often the session fields stored with each hit disagree with rebuilt visits.
+
+    ``hits`` is a hit table with one row per hit (visitor_id, server_time, hit_id,
+    page_title and the stored fields).  Visits are rebuilt with :func:`session_fields`;
+    fields are compared null-safely, so a stored null matches only a rebuilt null.
+    """
+    rebuilt = session_fields(hits.select("hit_id", "visitor_id", "server_time", "page_title"), **kw)
+    stored = hits.select("hit_id", "server_time", *[F.col(c).alias(f"stored_{c}") for c in STORED_FIELDS])
+    both = stored.join(rebuilt.select("hit_id", *STORED_FIELDS), "hit_id")
+    diffs = [F.count(F.when(~F.col(f"stored_{c}").eqNullSafe(F.col(c)), 1)).alias(f"{c}_mismatch")
+             for c in STORED_FIELDS]
+    return (both.groupBy(F.to_date("server_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_hits"), *diffs))

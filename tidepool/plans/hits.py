@@ -236,3 +236,10 @@ SELECT g.cohort_week, g.week_offset, coalesce(a.n_active, 0) AS n_active,
        coalesce(a.n_active, 0) / g.size AS retention
 FROM g LEFT JOIN a USING (cohort_week, week_offset)
 """
+
+
+def session_field_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, disagreements between stored session fields and visits rebuilt from the hits."""
+    from tidepool.operators.sessions import session_field_audit as audit
+
+    return audit(hit_log.unique_hits(_hits(spark, folder)))
