@@ -72,12 +72,14 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
                 .select(*[F.col(decode.RAW_VALUE).alias(c) if c == "value" else F.col(c)
                           for c in ENVELOPE.names], "error"))
 
-    sink = AuditedAppend(spark, query=checkpoint, audit_table=audit,
-                         outputs={target: good, dead_letters: bad}, prepare=prepare,
+    sink = AuditedAppend(spark, audit_table=audit, outputs={target: good, dead_letters: bad},
+                         state_dir=f"{checkpoint.rstrip('/')}-batches", prepare=prepare,
                          audit_location=_at(table_root, audit), after_write=after_write)
     writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(writer, trigger)
+    query = _start(writer, trigger)
+    sink.bind(query.id)
+    return query
 
 
 def preview_bare_avro(stream: DataFrame, writer_json: str, checkpoint: str, mode: str = "PERMISSIVE",
@@ -345,8 +347,10 @@ def ingest_tracker_json(spark: SparkSession, stream: DataFrame, target: str, dea
     def bad(parsed: DataFrame) -> DataFrame:
         return parsed.where(F.col("error").isNotNull()).select(*ENVELOPE.names, "error")
 
-    sink = AuditedAppend(spark, query=checkpoint, audit_table=audit,
-                         outputs={target: good, dead_letters: bad}, prepare=prepare,
+    sink = AuditedAppend(spark, audit_table=audit, outputs={target: good, dead_letters: bad},
+                         state_dir=f"{checkpoint.rstrip('/')}-batches", prepare=prepare,
                          audit_location=_at(table_root, audit))
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _start(w, trigger)
+    query = _start(w, trigger)
+    sink.bind(query.id)
+    return query

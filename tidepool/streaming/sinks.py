@@ -10,6 +10,7 @@ dropped before writing, which covers a failure between the data write and the au
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 from typing import Callable
 
@@ -49,21 +50,22 @@ def _in_ranges(ranges: list) -> F.Column:
     return cond
 
 
-INTENT_SCHEMA = T.StructType([T.StructField("query", T.StringType()),
-                              T.StructField("batch_id", T.LongType())])
-
-
 @dataclass
 class AuditedAppend:
     """Append the rows of each batch to ``target`` exactly once, keyed by message position.
 
-    Before writing, a batch records an intent row; after all outputs are written, it records
-    one audit row per (topic, partition) with the offset range it consumed.  Batches commit
-    in order, so on a restart a batch id at or below the last audited one is skipped, and a
-    batch id with an intent but no audit is a re-run of a batch that may have written part
-    of its rows: only then are its rows checked against the outputs.  Rows below a
-    partition's committed end (re-deliveries) are checked too; everything else is written
-    without reading the outputs, so the cost of a batch does not grow with the table.
+    Before writing, a batch leaves an intent marker (a small file under ``state_dir``);
+    after all outputs are written, it records one audit row per (topic, partition) with
+    the offset range it consumed.  Batches commit in order, so on a restart a batch id at
+    or below the last audited one is skipped, and a batch id with an intent but no audit is
+    a re-run of a batch that may have written part of its rows: only then are its rows
+    checked against the outputs.  Rows below a partition's committed end (re-deliveries)
+    are checked too; everything else is written without reading the outputs, so the cost
+    of a batch does not grow with the table.
+
+    Audit rows and markers are keyed by the streaming query's id, which lives in its
+    checkpoint: a query started on a fresh checkpoint starts a fresh history.  Call
+    :meth:`bind` with the id right after starting the query; batches wait for it.
 
     ``after_write(batch_id)`` runs between the data writes and the audit write (a hook
     for per-batch side work, and for tests that interrupt a batch there).
@@ -76,22 +78,35 @@ class AuditedAppend:
     """
 
     spark: SparkSession
-    query: str
     audit_table: str
     outputs: dict[str, Callable[[DataFrame], DataFrame]]
+    state_dir: str
     prepare: Callable[[DataFrame], DataFrame] | None = None
     audit_location: str | None = None
     after_write: Callable[[int], None] | None = None
 
     def __post_init__(self):
         create_table(self.spark, self.audit_table, AUDIT_SCHEMA, location=self.audit_location)
-        self.intent_table = f"{self.audit_table}_intents"
-        create_table(self.spark, self.intent_table, INTENT_SCHEMA,
-                     location=f"{self.audit_location}_intents" if self.audit_location else None)
+        self.query: str | None = None
+        self._bound = threading.Event()
         self._until: dict[tuple[str, int], int] | None = None
         self._last_audited = -1
         self._last_intent = -1
 
+    def bind(self, query_id: str) -> None:
+        """Key this sink's history by the streaming query id (stable across restarts)."""
+        self.query = str(query_id)
+        self._bound.set()
+
+    def _fs_path(self, name: str = ""):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir.rstrip('/')}/{self.query}{name}")
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _mark(self, batch_id: int) -> None:
+        p, fs = self._fs_path(f"/intent-{batch_id:020d}")
+        fs.create(p, True).close()
+
     def _load(self) -> None:
         """Committed ends, last audited and last intended batch of this query (once per run)."""
         if self._until is not None:
@@ -102,8 +117,11 @@ class AuditedAppend:
                 .agg(F.max("until_offset").alias("u"), F.max("batch_id").alias("b")).collect())
         self._until = {(r.topic, r.partition): r.u for r in rows}
         self._last_audited = max([r.b for r in rows], default=-1)
-        last = self.spark.table(self.intent_table).where(mine).agg(F.max("batch_id")).first()[0]
-        self._last_intent = -1 if last is None else last
+        folder, fs = self._fs_path()
+        if fs.exists(folder):
+            marks = [st.getPath().getName() for st in fs.listStatus(folder)]
+            ids = [int(m.split("-", 1)[1]) for m in marks if m.startswith("intent-")]
+            self._last_intent = max(ids, default=-1)
 
     def committed_until(self) -> dict[tuple[str, int], int]:
         """End of the committed offsets per (topic, partition)."""
@@ -142,12 +160,13 @@ class AuditedAppend:
         return batch_id <= self._last_audited
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._bound.wait(timeout=600):
+            raise RuntimeError("the sink was not bound to its streaming query")
         if self.committed(batch_id):
             return
         rerun = batch_id <= self._last_intent
         if not rerun:
-            self.spark.createDataFrame([(self.query, int(batch_id))], INTENT_SCHEMA) \
-                .write.insertInto(self.intent_table)
+            self._mark(batch_id)
             self._last_intent = batch_id
         if self.prepare is not None:
             batch = self.prepare(batch)
