@@ -27,50 +27,62 @@ def duplicate_hit_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hits_by_type_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily hits, distinct visitors and revenue in cents per normalised event type."""
     return hit_log.hits_by_type_day(_hits(spark, folder))
 
 
 def daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact daily hits, distinct visitors and distinct logged-in accounts."""
     return hit_log.daily_visitors(_hits(spark, folder))
 
 
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct visitors per day."""
     return hit_log.approx_daily_visitors(_hits(spark, folder))
 
 
 def bounce_rate_by_entry_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, bounces and bounce rate per entry page title."""
     return hit_log.bounce_rate_by_entry_title(_hits(spark, folder))
 
 
 def entry_second_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How sessions move from their entry title to their second title, with shares."""
     return hit_log.entry_second_transitions(_hits(spark, folder))
 
 
 def top_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent exit URLs per day."""
     return hit_log.top_exit_pages(_hits(spark, folder))
 
 
 def revenue_by_country_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal hits, revenue in cents and mean revenue per country and device."""
     return hit_log.revenue_by_country_device(_hits(spark, folder))
 
 
 def arrival_lateness_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day: hits, late arrivals, arrivals on a later day, worst delay."""
     return hit_log.arrival_lateness_by_day(_hits(spark, folder))
 
 
 def index_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven search-index fields of every hit row."""
     return hit_log.index_projection(_hits(spark, folder))
 
 
 def row_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hit row as one JSON document of all its columns."""
     return hit_log.row_to_json(_hits(spark, folder))
 
 
 def approx_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most visited URLs with their hit counts."""
     return hit_log.approx_top_pages(_hits(spark, folder))
 
 
 def page_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Internal page-to-page moves counted from each hit's referrer."""
     return hit_log.internal_moves(_hits(spark, folder), SITE_PREFIX)
 
 
@@ -89,14 +101,17 @@ def visitor_identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily funnel: visitors viewing a page, then searching, then reaching a goal."""
     return hit_log.funnel_conversion(_hits(spark, folder))
 
 
 def returning_visitor_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the share of visitors seen on an earlier day."""
     return hit_log.returning_visitor_share(_hits(spark, folder))
 
 
 def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly first-visit cohorts and their share active in each later week."""
     return hit_log.weekly_retention_cohorts(_hits(spark, folder))
 
 
