@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.utc import utc_hour_of_day, utc_weekday
 from tidepool.operators.hit_log import event_type
 
 CATEGORICAL = ("section", "leaf", "referrer_kind", "referrer_host", "device", "country",
@@ -46,8 +47,8 @@ def entry_features(hits: DataFrame, site_prefix: str) -> DataFrame:
         F.coalesce("device", F.lit("unknown")).alias("device"),
         F.coalesce("country", F.lit("unknown")).alias("country"),
         F.coalesce(event_type(F.col("event_type__label")), F.lit("unknown")).alias("event_type"),
-        F.hour("server_time").cast("string").alias("hour"),
-        F.dayofweek("server_time").cast("string").alias("weekday"),
+        utc_hour_of_day("server_time").cast("string").alias("hour"),
+        utc_weekday("server_time").cast("string").alias("weekday"),
     )
 
 

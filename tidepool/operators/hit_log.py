@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.utc import utc_date, utc_week
 from tidepool.operators.messages import seconds_between
 
 # The seven fields a search index keeps per hit, in document order.
@@ -49,7 +50,7 @@ def cents(amount: Column) -> Column:
 
 def hits_by_type_day(hits: DataFrame) -> DataFrame:
     rows = unique_hits(hits, "visitor_id", "server_time", "event_type__label", "revenue")
-    return (rows.groupBy(F.to_date("server_time").alias("day"),
+    return (rows.groupBy(utc_date("server_time").alias("day"),
                          event_type(F.col("event_type__label")).alias("event_type"))
             .agg(F.count(F.lit(1)).alias("n_hits"),
                  F.count_distinct("visitor_id").alias("n_visitors"),
@@ -59,7 +60,7 @@ def hits_by_type_day(hits: DataFrame) -> DataFrame:
 
 def daily_visitors(hits: DataFrame) -> DataFrame:
     rows = unique_hits(hits, "visitor_id", "user_id", "server_time")
-    return (rows.groupBy(F.to_date("server_time").alias("day"))
+    return (rows.groupBy(utc_date("server_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_hits"),
                  F.count_distinct("visitor_id").alias("n_visitors"),
                  F.count_distinct("user_id").alias("n_accounts")))
@@ -67,7 +68,7 @@ def daily_visitors(hits: DataFrame) -> DataFrame:
 
 def approx_daily_visitors(hits: DataFrame, relative_sd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct visitors per day; copies do not change a sketch."""
-    return (hits.groupBy(F.to_date("server_time").alias("day"))
+    return (hits.groupBy(utc_date("server_time").alias("day"))
             .agg(F.approx_count_distinct("visitor_id", relative_sd).cast("double")
                  .alias("approx_visitors")))
 
@@ -92,7 +93,7 @@ def entry_second_transitions(hits: DataFrame) -> DataFrame:
 def top_exit_pages(hits: DataFrame, top_n: int = 10) -> DataFrame:
     """Per day, the ``top_n`` exit URLs by exit hits, ties by URL in byte order."""
     rows = unique_hits(hits.where(F.col("is_exit")), "server_time", "event_url")
-    counts = (rows.groupBy(F.to_date("server_time").alias("day"), "event_url")
+    counts = (rows.groupBy(utc_date("server_time").alias("day"), "event_url")
               .agg(F.count(F.lit(1)).alias("n_exits")))
     w = Window.partitionBy("day").orderBy(F.col("n_exits").desc(), F.col("event_url").asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -111,8 +112,8 @@ def revenue_by_country_device(hits: DataFrame) -> DataFrame:
 def arrival_lateness_by_day(hits: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     rows = unique_hits(hits, "server_time", "ingested_at")
     delay = seconds_between(F.col("ingested_at"), F.col("server_time"))
-    after_day = F.to_date("ingested_at") > F.to_date("server_time")
-    return (rows.groupBy(F.to_date("server_time").alias("day"))
+    after_day = utc_date("ingested_at") > utc_date("server_time")
+    return (rows.groupBy(utc_date("server_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_hits"),
                  F.count(F.when(delay > late_after_s, 1)).alias("n_late"),
                  F.count(F.when(after_day, 1)).alias("n_after_day"),
@@ -171,7 +172,7 @@ def funnel_conversion(hits: DataFrame, steps: tuple[str, str, str] = ("pageview"
     adaptive skew-join handling rather than gathered into one.
     """
     rows = unique_hits(hits, "visitor_id", "server_time", "event_type__label")
-    rows = rows.select("visitor_id", F.to_date("server_time").alias("day"),
+    rows = rows.select("visitor_id", utc_date("server_time").alias("day"),
                        F.struct("server_time", "hit_id").alias("k"),
                        event_type(F.col("event_type__label")).alias("t"))
     keys = ["visitor_id", "day"]
@@ -192,7 +193,7 @@ def funnel_conversion(hits: DataFrame, steps: tuple[str, str, str] = ("pageview"
 
 def returning_visitor_share(hits: DataFrame) -> DataFrame:
     """Per day: visitors, and those with a hit on an earlier day."""
-    days = (hits.select("visitor_id", F.to_date("server_time").alias("day"))
+    days = (hits.select("visitor_id", utc_date("server_time").alias("day"))
             .distinct())
     first = days.groupBy("visitor_id").agg(F.min("day").alias("first_day"))
     return (days.join(first, "visitor_id")
@@ -204,7 +205,7 @@ def returning_visitor_share(hits: DataFrame) -> DataFrame:
 
 def weekly_retention_cohorts(hits: DataFrame) -> DataFrame:
     """Cohorts by first visit week (Monday, UTC) and the share active in each later week."""
-    weeks = (hits.select("visitor_id", F.date_trunc("week", "server_time").cast("date").alias("week"))
+    weeks = (hits.select("visitor_id", utc_week("server_time").alias("week"))
              .distinct())
     first = weeks.groupBy("visitor_id").agg(F.min("week").alias("cohort_week"))
     active = (weeks.join(first, "visitor_id")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import json_text
+from tidepool.functions.utc import utc_date
 from tidepool.operators import decode
 from tidepool.session import cut_lineage
 from tidepool.sources.topics import ENVELOPE, POSITION, distinct_messages
@@ -118,7 +119,7 @@ def dead_letter_counts(letters: DataFrame, *topic_messages: DataFrame) -> DataFr
 
 def schema_version_mix(hits: DataFrame) -> DataFrame:
     """Decodable hit messages per (message day, schema_id), with the share of the day."""
-    per = (hits.groupBy(F.to_date("timestamp").alias("day"), "schema_id")
+    per = (hits.groupBy(utc_date("timestamp").alias("day"), "schema_id")
            .agg(F.count(F.lit(1)).alias("n_messages")))
     day_w = Window.partitionBy("day")
     return per.withColumn("share", F.col("n_messages") / F.sum("n_messages").over(day_w))
@@ -133,7 +134,7 @@ def ingest_delay_stats(hits: DataFrame) -> DataFrame:
     """Per event day: messages, mean and worst delay from event time to message time, late count."""
     delay = seconds_between(F.col("timestamp"), F.col("server_time"))
     return (hits.withColumn("delay_s", delay)
-            .groupBy(F.to_date("server_time").alias("day"))
+            .groupBy(utc_date("server_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.avg("delay_s").alias("avg_delay_s"),
                  F.max("delay_s").alias("max_delay_s"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.utc import utc_date
 from tidepool.session import cut_lineage
 
 GAP_SECONDS = 30 * 60
@@ -126,5 +127,5 @@ def session_field_audit(hits: DataFrame, **kw) -> DataFrame:
     both = stored.join(rebuilt.select("hit_id", *STORED_FIELDS), "hit_id")
     diffs = [F.count(F.when(~F.col(f"stored_{c}").eqNullSafe(F.col(c)), 1)).alias(f"{c}_mismatch")
              for c in STORED_FIELDS]
-    return (both.groupBy(F.to_date("server_time").alias("day"))
+    return (both.groupBy(utc_date("server_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_hits"), *diffs))
