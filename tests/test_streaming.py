@@ -293,3 +293,42 @@ def test_ingest_does_not_depend_on_batch_split(spark):
         for n in names:
             spark.sql(f"DROP TABLE {n}")
     assert tables[1] == tables[5]
+
+
+def test_enriched_hits_see_the_profile_state_of_their_batch(spark):
+    from pyspark.sql import types as T
+
+    from tidepool.streaming.jobs import enrich_hits_stream
+
+    hit = {"type": "record", "name": "Hit", "fields": [
+        {"name": "hit_id", "type": "long"}, {"name": "visitor_id", "type": "string"}]}
+    reg = spark.createDataFrame([(1, "web-hits-value", 1, json.dumps(hit))],
+                                "schema_id int, subject string, version int, schema_json string")
+    root = fresh("enrich")
+    profile_schema = T.StructType([T.StructField("visitor_key", T.StringType()),
+                                   T.StructField("country", T.StringType()),
+                                   T.StructField("segment", T.StringType()),
+                                   T.StructField("lifetime_value", T.DoubleType())])
+    spark.createDataFrame([("v1", "DK", "new", 1.0)], profile_schema).write.parquet(f"{root}/p0")
+    spark.sql(f"CREATE TABLE live_profiles USING parquet LOCATION '{root}/p0'")
+
+    def hit_rows(start, stop):
+        return [(b"v", w.frame(1, w.long_bytes(i) + w.string_bytes("v1" if i % 2 else "v2")),
+                 "web-hits", 0, i, None, 0) for i in range(start, stop)]
+
+    for i, (start, stop) in enumerate(((0, 4), (4, 8))):
+        if i == 1:  # the sync moved on between the batches
+            spark.createDataFrame([("v1", "SE", "loyal", 2.0), ("v2", "NO", "new", 0.5)],
+                                  profile_schema).write.parquet(f"{root}/p1")
+            spark.sql(f"ALTER TABLE live_profiles SET LOCATION '{root}/p1'")
+            spark.catalog.refreshTable("live_profiles")
+        topic_drop(spark, f"{root}/topic", f"drop={i}", hit_rows(start, stop))
+        q = enrich_hits_stream(spark, read_archive_stream(spark, f"{root}/topic"), reg, "live_profiles",
+                               "enriched", f"{root}/ck", table_root=f"{root}/tables")
+        q.awaitTermination()
+    spark.catalog.refreshTable("enriched")
+    got = {r.offset: (r.visitor_id, r.country) for r in spark.table("enriched").collect()}
+    assert got == {0: ("v2", None), 1: ("v1", "DK"), 2: ("v2", None), 3: ("v1", "DK"),
+                   4: ("v2", "NO"), 5: ("v1", "SE"), 6: ("v2", "NO"), 7: ("v1", "SE")}
+    for t in ("enriched", "live_profiles"):
+        spark.sql(f"DROP TABLE {t}")

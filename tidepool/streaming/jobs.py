@@ -354,3 +354,32 @@ def ingest_tracker_json(spark: SparkSession, stream: DataFrame, target: str, dea
     query = _start(w, trigger)
     sink.bind(query.id)
     return query
+
+
+def enrich_hits_stream(spark: SparkSession, stream: DataFrame, registry: DataFrame,
+                       profile_table: str, target: str, checkpoint: str,
+                       table_root: str | None = None, trigger: dict | None = None,
+                       dedupe: bool = True) -> StreamingQuery:
+    """Append each decodable hit with its visitor's profile as the synced table holds it.
+
+    A stream-static left join: the profile table (for example one kept by
+    ``full_sync_stream``) is read again for every micro-batch, so each batch sees the
+    state current when it runs; hits without a live profile get null profile columns.
+    """
+    schemas = decode.subject_schemas(registry, messages.HIT_SUBJECT)
+    rows = stream.select(*POSITION, "value")
+    hits = messages.good_rows(decode.decode_framed(rows, schemas)).select(
+        *POSITION, "hit_id", "visitor_id")
+    profile = (spark.table(profile_table)
+               .select(F.col("visitor_key").alias("visitor_id"), "country", "segment", "lifetime_value"))
+    enriched = hits.join(profile, "visitor_id", "left").select(
+        *POSITION, "hit_id", "visitor_id", "country", "segment", "lifetime_value")
+    create_table(spark, target, enriched.schema, location=_at(table_root, target))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = distinct_messages(batch, *batch.columns) if dedupe else batch
+        out.select(*spark.table(target).columns).write.insertInto(target)
+        spark.catalog.refreshTable(target)
+
+    w = enriched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(w, trigger)
