@@ -109,6 +109,7 @@ def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
             prepared[sid] = (avro.compile_fast_reader(node, proj), proj is not None)
         width = len(reader_struct.fields)
         empty = (None,) * width
+        arrow_out = _arrow_schema(out_schema)
         for batch in batches:
             values = batch.column(value_col).to_pylist()
             ids, errors, rows = [], [], []
@@ -157,7 +158,7 @@ def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
             columns = list(zip(*rows)) if rows else [[] for _ in range(width)]
             for f, vals in zip(reader_struct.fields, columns):
                 cols.append(avro.column_array(f.dataType, list(vals)))
-            yield pa.RecordBatch.from_arrays(cols, schema=_arrow_schema(out_schema))
+            yield pa.RecordBatch.from_arrays(cols, schema=arrow_out)
 
     return messages.mapInArrow(run, out_schema)
 
@@ -181,6 +182,7 @@ def decode_bare(messages: DataFrame, writer_json: str, mode: str = "PERMISSIVE",
         reader = avro.compile_fast_reader(avro.parse_schema(writer_json))
         width = len(record.fields)
         empty = (None,) * width
+        arrow_out = _arrow_schema(out_schema)
         for batch in batches:
             rows = []
             for buf in batch.column(value_col).to_pylist():
@@ -197,7 +199,7 @@ def decode_bare(messages: DataFrame, writer_json: str, mode: str = "PERMISSIVE",
             columns = list(zip(*rows)) if rows else [[] for _ in range(width)]
             for f, vals in zip(record.fields, columns):
                 cols.append(avro.column_array(f.dataType, list(vals)))
-            yield pa.RecordBatch.from_arrays(cols, schema=_arrow_schema(out_schema))
+            yield pa.RecordBatch.from_arrays(cols, schema=arrow_out)
 
     return messages.mapInArrow(run, out_schema)
 
