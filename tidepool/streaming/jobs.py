@@ -266,26 +266,35 @@ def read_from_offsets(stream: DataFrame, starting_offsets: dict[int, int], check
                       trigger: dict | None = None, table_root: str | None = None) -> StreamingQuery:
     """Copy messages at or after per-partition starting offsets into ``target``.
 
-    The starting offsets apply only to the first run: once the checkpoint holds a
-    committed batch, the query resumes from it and the offsets are ignored.
+    The starting offsets apply only to the first run: once a batch of this checkpoint has
+    been written, a marker beside the checkpoint says so, and later runs resume from the
+    checkpoint with the offsets ignored (as Spark's Kafka source does with
+    ``startingOffsets``).
     """
-    resumed = _has_commits(spark, checkpoint)
+    marker = f"{checkpoint.rstrip('/')}-started"
+    resumed = _exists(spark, marker)
     rows = stream if resumed else from_offsets(stream, starting_offsets)
     create_table(spark, target, ENVELOPE, location=_at(table_root, target))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         distinct_messages(batch, *ENVELOPE.names).select(*ENVELOPE.names).write.insertInto(target)
         spark.catalog.refreshTable(target)
+        _touch(spark, marker)
 
     w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(w, trigger)
 
 
-def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
+    if not fs.exists(p):
+        fs.create(p, True).close()
 
 
 def batch_report(stream: DataFrame, target: str, report: str, checkpoint: str,
