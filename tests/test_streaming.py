@@ -113,7 +113,8 @@ def test_resume_ignores_starting_offsets_after_the_first_run(spark):
     for i in range(2):
         if i:
             topic_drop(spark, f"{root}/topic", "drop=1", event_messages(30, 40, 0))
-        q = jobs.read_from_offsets(read_archive_stream(spark, f"{root}/topic"), {0: 10},
+        starting = {0: 10} if i == 0 else {0: 35, 1: 25}  # a later run's offsets are ignored
+        q = jobs.read_from_offsets(read_archive_stream(spark, f"{root}/topic"), starting,
                                    f"{root}/ck", "copied", spark, table_root=f"{root}/tables")
         q.awaitTermination()
     spark.catalog.refreshTable("copied")

@@ -8,6 +8,7 @@ to process everything available and stop.  Jobs return the started ``StreamingQu
 
 from __future__ import annotations
 
+import json
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -266,20 +267,24 @@ def read_from_offsets(stream: DataFrame, starting_offsets: dict[int, int], check
                       trigger: dict | None = None, table_root: str | None = None) -> StreamingQuery:
     """Copy messages at or after per-partition starting offsets into ``target``.
 
-    The starting offsets apply only to the first run: once a batch of this checkpoint has
-    been written, a marker beside the checkpoint says so, and later runs resume from the
-    checkpoint with the offsets ignored (as Spark's Kafka source does with
-    ``startingOffsets``).
+    The first run records its starting offsets beside the checkpoint; every later run on
+    the same checkpoint uses the recorded ones and ignores the parameter, as Spark's
+    Kafka source does with ``startingOffsets``.  The checkpoint makes each run resume
+    after the last processed input, and a replayed batch is filtered the same way.
     """
-    marker = f"{checkpoint.rstrip('/')}-started"
-    resumed = _exists(spark, marker)
-    rows = stream if resumed else from_offsets(stream, starting_offsets)
+    recorded = f"{checkpoint.rstrip('/')}-starting-offsets"
+    if _exists(spark, recorded):
+        text = spark.read.text(recorded).first()[0]
+        starting_offsets = {int(k): int(v) for k, v in json.loads(text).items()}
+    else:
+        (spark.createDataFrame([(json.dumps({str(k): int(v) for k, v in starting_offsets.items()}),)],
+                               "value string").coalesce(1).write.text(recorded))
+    rows = from_offsets(stream, starting_offsets)
     create_table(spark, target, ENVELOPE, location=_at(table_root, target))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         distinct_messages(batch, *ENVELOPE.names).select(*ENVELOPE.names).write.insertInto(target)
         spark.catalog.refreshTable(target)
-        _touch(spark, marker)
 
     w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(w, trigger)
@@ -290,13 +295,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        fs.create(p, True).close()
-
-
 def batch_report(stream: DataFrame, target: str, report: str, checkpoint: str,
                  spark: SparkSession, trigger: dict | None = None,
                  table_root: str | None = None) -> StreamingQuery:
