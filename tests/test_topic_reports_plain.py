@@ -104,3 +104,33 @@ def test_hit_dead_letter_reasons(spark, folder, decoded):
     got = {r.error: r.n_messages for r in topics.dead_letter_reason_counts(spark, str(folder)).collect()
            if r.topic == "web-hits"}
     assert got == dict(want)
+
+
+def test_profile_dead_letters_keep_their_bytes(spark, folder):
+    reg = pq.read_table(folder / "avro_schemas.parquet").to_pylist()
+    schemas = {r["schema_id"]: avro.compile_reader(avro.parse_schema(r["schema_json"])) for r in reg
+               if r["subject"] == "visitor-profiles-value"}
+    want = {}
+    for r in pq.read_table(folder / "profile_messages.parquet").to_pylist():
+        pos, v = (r["topic"], r["partition"], r["offset"]), r["value"]
+        if v is None:
+            err = None
+        elif len(v) < 5:
+            err = "short_frame"
+        elif v[0] != 0:
+            err = "bad_magic"
+        elif int.from_bytes(v[1:5], "big") not in schemas:
+            err = "unknown_schema"
+        else:
+            try:
+                avro.decode_exact(schemas[int.from_bytes(v[1:5], "big")], v, 5)
+                err = None
+            except avro.AvroError:
+                err = "bad_body"
+        if err is None and r["key"] is None:
+            err = "no_key"
+        if err:
+            want[pos] = (r["key"], v, err)
+    got = {(r.topic, r.partition, r.offset): (r.key, r.value, r.error)
+           for r in topics.dead_letter_table(spark, str(folder)).collect() if r.topic == "visitor-profiles"}
+    assert got == want

@@ -31,6 +31,11 @@ def decode_topic(messages: DataFrame, registry: DataFrame, subject: str,
     return decode.decode_framed(rows, schemas, keep_value=keep_value)
 
 
+def is_tombstone():
+    """In decoded messages: a null value (no schema id was read and no error was found)."""
+    return F.col("schema_id").isNull() & F.col("error").isNull()
+
+
 def good_rows(decoded: DataFrame) -> DataFrame:
     """Messages that decoded into a record."""
     return decoded.where(F.col("schema_id").isNotNull() & F.col("error").isNull())
@@ -46,12 +51,11 @@ def profile_changes(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
     Values that are not readable give no row here; they are dead letters.
     """
-    decoded = decode_topic(messages, registry, PROFILE_SUBJECT, "key", "timestamp",
-                           keep_value=True)
-    is_delete = F.col(decode.RAW_VALUE).isNull()
+    decoded = decode_topic(messages, registry, PROFILE_SUBJECT, "key", "timestamp")
+    is_delete = is_tombstone()
     kept = decoded.where(is_delete | (F.col("schema_id").isNotNull() & F.col("error").isNull()))
     record = [c for c in kept.columns
-              if c not in ("key", decode.RAW_VALUE, "timestamp", "schema_id", "error", *POSITION)]
+              if c not in ("key", "timestamp", "schema_id", "error", *POSITION)]
     return kept.select(
         F.col("key").cast("string").alias("visitor_key"), *POSITION,
         F.col("timestamp").alias("msg_time"), is_delete.alias("is_delete"),
@@ -81,19 +85,23 @@ def dead_letters(hit_messages: DataFrame, profile_messages: DataFrame,
     """
     envelope = ENVELOPE.names
     letters = []
+    raw = [F.col(decode.RAW_VALUE).alias(c) if c == "value" else F.col(c) for c in envelope]
     for topic_messages, subject_of in ((hit_messages, None), (profile_messages, PROFILE_SUBJECT)):
         subjects = [r.topic for r in topic_messages.select("topic").distinct().collect()]
         for topic in subjects:
             rows = distinct_messages(topic_messages.where(F.col("topic") == topic), *envelope)
             schemas = decode.subject_schemas(registry, f"{topic}-value")
-            out = decode.decode_framed(rows, schemas, keep_value=True)
-            reason = F.col("error")
-            if subject_of == PROFILE_SUBJECT:
-                reason = F.coalesce(F.col("error"),
-                                    F.when(F.col("key").isNull(), F.lit(NO_KEY)))
-            raw = [F.col(decode.RAW_VALUE).alias(c) if c == "value" else F.col(c) for c in envelope]
-            letters.append(out.select(*raw, reason.alias("error"))
-                           .where(F.col("error").isNotNull()))
+            if subject_of != PROFILE_SUBJECT:
+                out = decode.decode_framed(rows, schemas, keep_value="errors")
+                letters.append(out.where(F.col("error").isNotNull()).select(*raw, "error"))
+                continue
+            # Keyed messages need their bytes only when unreadable; keyless ones are all
+            # dead letters (no_key unless unreadable), so they keep their bytes.
+            keyed = decode.decode_framed(rows.where(F.col("key").isNotNull()), schemas,
+                                         keep_value="errors")
+            keyless = decode.decode_framed(rows.where(F.col("key").isNull()), schemas, keep_value=True)
+            letters.append(keyed.where(F.col("error").isNotNull()).select(*raw, "error"))
+            letters.append(keyless.select(*raw, F.coalesce("error", F.lit(NO_KEY)).alias("error")))
     track = distinct_messages(track_messages, *envelope)
     parsed = json_text.parse(F.col("value").cast("string"))
     letters.append(track.where(F.col("value").isNotNull())
