@@ -168,13 +168,15 @@ class AuditedAppend:
         if not rerun:
             self._mark(batch_id)
             self._last_intent = batch_id
+        # Offset ranges come from the raw positions (a narrow read, no decoding), so the
+        # prepared batch is first computed, and cached, by the first output's write.
+        ranges = self.batch_ranges(batch.select(*POSITION).distinct())
+        if not ranges:
+            return
         if self.prepare is not None:
             batch = self.prepare(batch)
         batch = batch.persist()
         try:
-            ranges = self.batch_ranges(batch)
-            if not ranges:
-                return
             until = self.committed_until()
             stale = [r for r in ranges if r.lo < until.get((r.topic, r.partition), r.lo)]
             for table_name, make_rows in self.outputs.items():
