@@ -52,3 +52,29 @@ def test_version_history_for_any_changes(spark, items, size):
     got = {(r.visitor_key, r.version, r.src_offset, r.next_offset, r.ended_by_delete, r.is_current, r.country)
            for r in profiles.history_scd2(changes_frame(spark, rows), range_size=size).collect()}
     assert got == expected
+
+
+times = st.lists(st.integers(min_value=0, max_value=3000), min_size=1, max_size=40)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(t0=times, t1=times, size=st.integers(min_value=1, max_value=9))
+def test_event_time_disorder_for_any_times(spark, t0, t1, size):
+    import datetime
+
+    from tidepool.operators import messages
+
+    rows, expected = [], {}
+    for p, ts in ((0, t0), (1, t1)):
+        seen, late, worst = None, 0, 0.0
+        for o, t in enumerate(ts):
+            lateness = max((seen - t) if seen is not None else 0, 0)
+            late += lateness > 600
+            worst = max(worst, float(lateness))
+            seen = t if seen is None else max(seen, t)
+            rows.append(("t", p, o * 3, EPOCH + datetime.timedelta(seconds=t)))
+        expected[("t", p)] = (len(ts), late, worst)
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, server_time timestamp")
+    got = {(r.topic, r.partition): (r.n_messages, r.n_out_of_order, r.max_lateness_s)
+           for r in messages.event_time_disorder(df, range_size=size).collect()}
+    assert got == expected
