@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
-from tidepool.operators import profiles, topic_audit
+from tidepool.operators import messages, profiles, topic_audit
 from tests.test_ordered_scans import EPOCH, changes_frame
 
 offsets = st.lists(st.integers(min_value=0, max_value=60), min_size=1, max_size=30)
@@ -60,10 +62,6 @@ times = st.lists(st.integers(min_value=0, max_value=3000), min_size=1, max_size=
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(t0=times, t1=times, size=st.integers(min_value=1, max_value=9))
 def test_event_time_disorder_for_any_times(spark, t0, t1, size):
-    import datetime
-
-    from tidepool.operators import messages
-
     rows, expected = [], {}
     for p, ts in ((0, t0), (1, t1)):
         seen, late, worst = None, 0, 0.0
