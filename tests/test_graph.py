@@ -70,3 +70,17 @@ def test_components_match_union_find(spark):
     got = {r.visitor_id: (r.label, r.size) for r in
            graph.connected_components(df, "visitor_id", "user_id").collect()}
     assert got == expected
+
+
+def test_long_chain_is_one_component(spark):
+    chain = [(f"v{i:03d}", f"u{j}") for i in range(300) for j in (i, i + 1)]
+    df = spark.createDataFrame(chain, "visitor_id string, user_id string")
+    got = graph.connected_components(df, "visitor_id", "user_id").collect()
+    assert {(r.label, r.size) for r in got} == {("v000", 300)}
+    assert len(got) == 300
+
+
+def test_smallest_reachable_ignores_self_links_and_nulls(spark):
+    df = spark.createDataFrame([(3, 2), (2, 9), (5, 5), (None, 4), (7, None), (8, 6), (6, 8)], "a int, b int")
+    got = {(r.node, r.label) for r in graph.smallest_reachable(df).collect()}
+    assert got == {(2, 2), (3, 2), (9, 2), (6, 6), (8, 6)}

@@ -8,10 +8,12 @@ one small aggregate per iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import cut_lineage
+from tidepool.session import cut_lineage, written
 
 # Each iteration reads the previous state twice, so the plan doubles until a checkpoint
 # cuts it; checkpointing every few iterations keeps it small.
@@ -19,7 +21,7 @@ CHECKPOINT_EVERY = 4
 
 
 def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-              damping: float = 0.85, tolerance: float = 1e-5, max_iter: int = 300) -> DataFrame:
+              damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """PageRank over a weighted directed graph; ranks sum to 1.
 
     Each node passes ``damping`` of its rank along its out-edges in proportion to weight;
@@ -45,7 +47,7 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     dangling = stats[1] / n
     rank = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     previous = None
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (e.join(rank.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node"))
@@ -66,28 +68,50 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     return rank.select(F.col("node").alias("url"), "rank")
 
 
-def connected_components(links: DataFrame, node: str, group: str,
-                         max_iter: int = 100) -> DataFrame:
+def _parents(edges: DataFrame) -> DataFrame:
+    """The smallest of the smaller neighbours of every ``u``, as ``m``."""
+    return written(edges.groupBy("u").agg(F.min("v").alias("m")))
+
+
+def smallest_reachable(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """For every id that links join to another one: ``node`` and ``label``, the smallest id reachable.
+
+    Large-star and small-star steps alternate until the links no longer change: the first
+    moves all larger neighbours of an id to its smallest neighbour, the second does so with
+    the smaller ones.  The number of rounds grows with the logarithm of the longest chain.
+    Links of an id to itself or to null count for nothing.
+    """
+    edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), F.col(a).isNotNull().alias("full"))
+             .where(F.col("full") & (F.col("u") > F.col("v"))).select("u", "v").distinct())
+    edges, state = written(edges), None
+    while True:
+        parents = _parents(edges).select(F.col("u").alias("v"), "m")
+        edges = written(edges.join(parents, "v", "left")
+                            .select("u", F.coalesce("m", "v").alias("v")).distinct())
+        parents = _parents(edges)
+        edges = written(edges.join(parents, "u").where(F.col("v") != F.col("m"))
+                            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+                            .union(parents).distinct())
+        previous, state = state, edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == previous:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).union(
+                edges.select("v", "v").distinct())
+
+
+def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
     """Components of the bipartite graph node—group; label = smallest node id in byte order.
 
     ``links`` holds (node, group) pairs, group possibly null (a node on its own).
-    Alternates min-label propagation node -> group -> node until no label changes.
     Output: one row per distinct node with ``label`` and ``size`` of its component.
     """
-    pairs = cut_lineage(links.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
-    labels = cut_lineage(pairs.select("n").distinct().withColumn("label", F.col("n")))
-    edges = pairs.where(F.col("g").isNotNull())
-    for i in range(1, max_iter + 1):
-        group_label = (edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl")))
-        node_label = (edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("nl")))
-        new = (labels.join(node_label, "n", "left")
-               .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("changed")))
-        new = cut_lineage(new) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where(F.col("changed")).limit(1).count()
-        previous, labels = labels, new.drop("changed")
-        previous.unpersist()
-        if changed == 0:
-            break
+    # Groups sort after nodes, so the smallest id of a component is a node's.
+    ids = links.select(F.col(node).alias("n"), F.struct(F.lit(0).alias("kind"), F.col(node).alias("id")).alias("a"),
+                       F.when(F.col(group).isNotNull(),
+                              F.struct(F.lit(1).alias("kind"), F.col(group).alias("id"))).alias("b"))
+    found = (smallest_reachable(ids.where(F.col("b").isNotNull())).where("node.kind = 0")
+             .select(F.col("node.id").alias("n"), F.col("label.id").alias("found")))
+    labels = (ids.select("n").distinct().join(found, "n", "left")
+              .select("n", F.coalesce("found", "n").alias("label")))
+    labels = written(labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("n").alias(node), "label", "size")

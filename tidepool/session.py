@@ -42,6 +42,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table in the shared work folder and read back.
+
+    Like ``cut_lineage``, but columnar and compressed, and later joins see the table's true
+    size: the estimate of a checkpoint is that of the plan it came from, which grows with
+    every join of an iterative job.  Columns need distinct names.
+    """
+    folder = run_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table of part files) rather than one file."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
