@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import byte_bpe, line_dedup, mixing, quality_rules, simhash, token_counts
+from tidepool.llm import (byte_bpe, cap_filters, co_training, line_dedup, mixing, quality_rules, simhash,
+                          suffix_dedup, token_counts, url_filters)
 from tidepool.session import table
 
 
@@ -59,3 +60,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, next to its source's size and target."""
     return mixing.mix(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding among those of its label."""
+    return cap_filters.near_groups(table(spark, folder, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by the template of its path."""
+    return url_filters.judge(table(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones."""
+    return co_training.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    cut = suffix_dedup.remove_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                      sha256(F.col("kept")).alias("kept_sha256"))

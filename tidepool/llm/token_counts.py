@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_SPACE_END = regex.compile(r"\s+\Z")
+_BLANK = regex.compile(r"\s*")
 _WORDS_KEPT = 1 << 18
 
 
@@ -47,7 +47,11 @@ class PrefixCounter:
         to_byte = _byte_of_char()
         merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"]["merges"]]
         self.rank = {bytes(to_byte[c] for c in a + b): i for i, (a, b) in enumerate(merges)}
-        self.longest = max(map(len, self.rank), default=1)
+        self.tokens = {bytes([b]) for b in range(256)} | set(self.rank)
+        #: Last three bytes of a text -> length of the longest token that ends so, if over 2.
+        self.reach: dict[bytes, int] = {}
+        for token in self.rank:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
         special = [t["content"] for t in spec.get("added_tokens", ())]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.joins = lru_cache(1 << 18)(self._joins)
@@ -71,10 +75,12 @@ class PrefixCounter:
     def counts(self, word: bytes) -> list[int]:
         """Token counts of ``word[:i]`` for every i from 0 on; ``word`` must be one split match."""
         count, last = [0], [b""]
+        tokens, joins, reach = self.tokens, self.joins, self.reach
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            longest = reach.get(word[end - 3:end], 2) if end > 2 else end
+            for start in range(end - longest if end > longest else 0, end):
                 token = word[start:end]
-                if (end - start == 1 or token in self.rank) and self.joins(last[start], token):
+                if token in tokens and joins(last[start], token):
                     count.append(count[start] + 1)
                     last.append(token)
                     break
@@ -109,15 +115,13 @@ class PrefixCounter:
         space_from, space_done = 0, done
         for match in SPLIT.finditer(text):
             word, at = match[0], match.start()
-            if not (at and text[at - 1].isspace() and SPLIT.match(text[at])[0].isspace()):
+            if not (at and _BLANK.fullmatch(text, at - 1, at + 1)):
                 space_from, space_done = at, done
-            if word[0].isspace():
+            blank = _BLANK.match(word).end()
+            if blank:
                 # A prefix that ends in white space has all of it as one match.
-                blank = len(word) - len(word.lstrip()) or len(word)
                 run = self._at_chars(text[space_from:at + blank])
                 out[at + 1:at + blank + 1] = space_done + run[at - space_from + 1:]
-            else:
-                blank = 0
             if blank < len(word):
                 inner = self._at_chars(word)
                 out[at + blank + 1:at + len(word) + 1] = done + inner[blank + 1:]
