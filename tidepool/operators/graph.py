@@ -68,11 +68,6 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     return rank.select(F.col("node").alias("url"), "rank")
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    """The smallest of the smaller neighbours of every ``u``, as ``m``."""
-    return written(edges.groupBy("u").agg(F.min("v").alias("m")))
-
-
 def smallest_reachable(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """For every id that links join to another one: ``node`` and ``label``, the smallest id reachable.
 
@@ -82,20 +77,21 @@ def smallest_reachable(links: DataFrame, a: str = "a", b: str = "b") -> DataFram
     Links of an id to itself or to null count for nothing.
     """
     edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), F.col(a).isNotNull().alias("full"))
-             .where(F.col("full") & (F.col("u") > F.col("v"))).select("u", "v").distinct())
-    edges, state = written(edges), None
+             .where(F.col("full") & (F.col("u") > F.col("v"))).select("u", "v"))
+    edges, large = written(edges), True
     while True:
-        parents = _parents(edges).select(F.col("u").alias("v"), "m")
-        edges = written(edges.join(parents, "v", "left")
-                            .select("u", F.coalesce("m", "v").alias("v")).distinct())
-        parents = _parents(edges)
-        edges = written(edges.join(parents, "u").where(F.col("v") != F.col("m"))
-                            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-                            .union(parents).distinct())
-        previous, state = state, edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == previous:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).union(
-                edges.select("v", "v").distinct())
+        parents = written(edges.groupBy("u").agg(F.min("v").alias("m"), (F.min("v") < F.max("v")).alias("more")))
+        above = parents.select(F.col("u").alias("v"), F.col("m").alias("lower"))
+        if parents.where("more").isEmpty() and parents.join(above, F.col("m") == above["v"], "left_semi").isEmpty():
+            # Every id has one neighbour, and that one has none that is smaller.
+            return parents.select(F.col("u").alias("node"), F.col("m").alias("label")).union(
+                parents.select("m", "m").distinct())
+        if large:
+            edges = edges.join(above, "v", "left").select("u", F.coalesce("lower", "v").alias("v"))
+        else:
+            edges = (edges.join(parents, "u").where(F.col("v") != F.col("m"))
+                     .select(F.col("v").alias("u"), F.col("m").alias("v")).union(parents.select("u", "m")))
+        edges, large = written(edges), not large
 
 
 def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
