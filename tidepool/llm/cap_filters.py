@@ -145,7 +145,7 @@ def near_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
     found = written(dealt_by_key(filtered, "id", group_rows).mapInArrow(verify, "a long, b long, n long"))
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
-    named = smallest_reachable(found.select("a", "b").distinct()).toDF("first", "component")
+    named = smallest_reachable(found.select("a", "b")).toDF("first", "component")
     known = written(distinct.join(counts, "first", "left").join(named, "first", "left")
                     .select("label", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                             F.coalesce("component", "first").alias("component")))

@@ -152,7 +152,7 @@ def near_links(prints: DataFrame, most: int = MOST_BITS, group_rows: int = GROUP
     """Links ``a, b`` between ids that join all fingerprints differing in ``most`` bits or fewer.
 
     ``prints`` has one row per distinct fingerprint: ``id`` and the long ``print``.  Direct
-    neighbours may be joined by a chain of links instead of one.
+    neighbours may be joined by a chain of links instead of one, and links may repeat.
     """
     masked = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(np.uint64(mask).astype(np.int64).item())))
                        for i, mask in enumerate(block_masks(most))])
@@ -173,7 +173,7 @@ def near_links(prints: DataFrame, most: int = MOST_BITS, group_rows: int = GROUP
 
     id_type = prints.schema["id"].dataType.simpleString()
     return (dealt_by_key(rows, "print", group_rows).select("key", "id", "print", "rank")
-            .mapInArrow(search, f"a {id_type}, b {id_type}").distinct())
+            .mapInArrow(search, f"a {id_type}, b {id_type}"))
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS,
