@@ -200,9 +200,11 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     groups = near_groups(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull())
     ids = written(groups.groupBy(F.col(id_col).alias("_id"))
-                  .agg(F.min("component_id").alias("_component"), F.count(F.lit(1)).alias("_n")))
-    others = ids.where("_id != _component").select("_id")
-    repeated = ids.where("_id = _component and _n > 1").select("_id")
+                  .agg((F.min("component_id") < F.first(id_col)).alias("_other"), F.count(F.lit(1)).alias("_n"))
+                  .where("_other or _n > 1"))
+    # These ids grow with the documents, so they are never sent to every executor.
+    others = ids.where("_other").select("_id").hint("merge")
+    repeated = written(ids.where("not _other").select("_id"))
     firsts = docs.join(others, docs[id_col] == others["_id"], "left_anti")
     copies = docs.join(repeated, docs[id_col] == repeated["_id"], "left_semi").dropDuplicates([id_col])
     return firsts.join(repeated, firsts[id_col] == repeated["_id"], "left_anti").union(copies)
