@@ -271,3 +271,31 @@ def test_projected_reader_equals_decode_then_project():
             body = bytes.fromhex(hex_body)
             a, b = _outcome(fast, body), _outcome(slow, body)
             assert a == (b if b == "rejected" else proj.apply(b))
+
+
+READERS = [avro.compile_reader, avro.compile_fast_reader]
+
+
+@pytest.mark.parametrize("compile_reader", READERS)
+def test_values_that_no_column_can_hold_are_rejected(compile_reader):
+    def read(kind, body):
+        node = avro.parse_schema(json.dumps({"type": "record", "name": "R", "fields": [{"name": "x", "type": kind}]}))
+        return compile_reader(node)(body, 0)[0][0]
+
+    millis = {"type": "long", "logicalType": "timestamp-millis"}
+    money = {"type": "bytes", "logicalType": "decimal", "precision": 38, "scale": 2}
+    with pytest.raises(avro.AvroError):
+        read("long", b"\xff" * 9 + b"\x7f")
+    with pytest.raises(avro.AvroError):
+        read(millis, w.long_bytes(1 << 62))
+    with pytest.raises(avro.AvroError):
+        read(money, w.bytes_bytes((10 ** 38).to_bytes(17, "big")))
+    assert read("long", w.long_bytes(-(1 << 63))) == -(1 << 63)
+    digits = 12345678901234567890123456789012345678
+    assert str(read(money, w.bytes_bytes(digits.to_bytes(16, "big")))) == "123456789012345678901234567890123456.78"
+
+
+def test_framed_messages_without_any_schema_are_unknown(spark):
+    rows = spark.createDataFrame([(1, w.frame(9, b"x")), (2, None)], "id int, value binary")
+    got = {r.id: r.error for r in decode.decode_framed(rows, {}).collect()}
+    assert got == {1: "unknown_schema", 2: None}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import time
 import tempfile
 
 import pytest
@@ -154,6 +155,8 @@ def test_json_actions_run_in_offset_order_per_partition(spark):
     texts = ['{"n": %d}' % i for i in range(30)]
     rows = [(None, t.encode(), "tr", i % 3, i, None, 0) for i, t in enumerate(texts)]
     rows += [(None, b"[1]", "tr", 0, 100, None, 0), (None, None, "tr", 1, 101, None, 0)]
+    # A deliberately broken character inside a string must not stop the stream.
+    rows += [(None, b'{"n": 30, "t": "\xff"}', "tr", 0, 30, None, 0)]
     spark.createDataFrame(list(reversed(rows)), ENVELOPE).coalesce(1).write.parquet(f"{root}/topic/d")
     log = f"{root}/log"
     os.makedirs(log)
@@ -166,7 +169,7 @@ def test_json_actions_run_in_offset_order_per_partition(spark):
                               f"{root}/ck", spark, table_root=f"{root}/tables")
     q.awaitTermination()
     calls = [tuple(map(int, line.split(","))) for f in glob.glob(f"{log}/*.txt") for line in open(f)]
-    assert sorted(calls) == sorted((i % 3, i) for i in range(30))
+    assert sorted(calls) == sorted((i % 3, i) for i in range(31))
     for p in range(3):
         offsets = [o for part, o in calls if part == p]
         assert offsets == sorted(offsets)
@@ -333,3 +336,20 @@ def test_enriched_hits_see_the_profile_state_of_their_batch(spark):
                    4: ("v2", "NO"), 5: ("v1", "SE"), 6: ("v2", "NO"), 7: ("v1", "SE")}
     for t in ("enriched", "live_profiles"):
         spark.sql(f"DROP TABLE {t}")
+
+
+def test_landing_files_of_any_age_are_read(spark):
+    root = fresh("ages")
+    os.makedirs(f"{root}/in")
+    for name, days in (("new.csv", 0), ("old.csv", 400)):
+        with open(f"{root}/in/{name}", "w") as fh:
+            fh.write(f"a\n{days}\n")
+        then = time.time() - days * 86_400
+        os.utime(f"{root}/in/{name}", (then, then))
+    for batch in range(2):
+        q = jobs.ingest_landing_csv(spark, f"{root}/in", f"{root}/in/new.csv", "ages", f"{root}/ck",
+                                    {"availableNow": True}, table_root=f"{root}/tables", max_files_per_trigger=1)
+        q.awaitTermination()
+    spark.catalog.refreshTable("ages")
+    assert sorted(int(r.a) for r in spark.table("ages").collect()) == [0, 400]
+    spark.sql("DROP TABLE ages")

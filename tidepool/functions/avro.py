@@ -179,6 +179,10 @@ def type_text(dt: T.DataType) -> str:
 # --------------------------------------------------------------------------- decoding
 
 
+#: Largest number of milliseconds that still is a 64-bit number of microseconds.
+MOST_MILLIS = ((1 << 63) - 1) // 1000
+
+
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
     b = buf[pos]
     pos += 1
@@ -191,6 +195,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         pos += 1
         n |= (b & 0x7F) << shift
         shift += 7
+    if n >> 64:
+        raise AvroError("long out of range")
     return (n >> 1) ^ -(n & 1), pos
 
 
@@ -250,16 +256,22 @@ def compile_reader(node: dict) -> Callable[[bytes, int], tuple[Any, int]]:
     kind = node["type"]
     logical = node.get("logicalType")
     if kind in ("bytes", "fixed") and logical == "decimal":
-        scale = node.get("scale", 0)
+        scale, limit = node.get("scale", 0), 10 ** node["precision"]
         raw = compile_reader({k: v for k, v in node.items() if k != "logicalType"})
 
         def read_decimal(buf, pos):
             b, pos = raw(buf, pos)
-            return Decimal(int.from_bytes(b, "big", signed=True)).scaleb(-scale), pos
+            n = int.from_bytes(b, "big", signed=True)
+            if abs(n) >= limit:
+                raise AvroError("decimal exceeds its precision")
+            # Built from its digits: arithmetic would round to the context's 28.
+            return Decimal((int(n < 0), tuple(map(int, str(abs(n)))), -scale)), pos
         return read_decimal
     if kind == "long" and logical in ("timestamp-millis", "local-timestamp-millis"):
         def read_millis(buf, pos):
             v, pos = _read_long(buf, pos)
+            if not -MOST_MILLIS <= v <= MOST_MILLIS:
+                raise AvroError("timestamp out of range")
             return v * 1000, pos
         return read_millis
     if kind == "null":
@@ -640,6 +652,7 @@ class _Emitter:
         self.put(depth + 2, f"if not {b} & 0x80: break")
         self.put(depth + 2, f"{s} += 7")
         self.put(depth + 2, f"if {s} > 63: raise AvroError('varint longer than 10 bytes')")
+        self.put(depth + 1, f"if {v} >> 64: raise AvroError('long out of range')")
         self.put(depth, f"{var} = ({v} >> 1) ^ -({v} & 1)")
 
     def length(self, depth: int, var: str) -> None:
@@ -666,6 +679,7 @@ class _Emitter:
         elif kind == "long":
             self.varint(depth, var)
             if logical in ("timestamp-millis", "local-timestamp-millis"):
+                self.put(depth, f"if not {-MOST_MILLIS} <= {var} <= {MOST_MILLIS}: raise AvroError('timestamp out of range')")
                 self.put(depth, f"{var} = {var} * 1000")
         elif kind in ("float", "double"):
             size, fn = (4, "_F") if kind == "float" else (8, "_D")

@@ -45,6 +45,10 @@ def subject_schemas(registry: DataFrame, subject: str) -> dict[int, tuple[int, s
     return {int(r.schema_id): (int(r.version), r.schema_json) for r in rows}
 
 
+#: Reader schema where none is registered: every framed message is ``unknown_schema``.
+NO_FIELDS = '{"type": "record", "name": "Unregistered", "fields": []}'
+
+
 def default_reader(schemas: dict[int, tuple[int, str]]) -> str:
     """The newest version that can read data of every older version of the subject.
 
@@ -87,7 +91,7 @@ def decode_framed(messages: DataFrame, schemas: dict[int, tuple[int, str]],
     row, ``"errors"`` only on rows with an error (the rest null), which keeps a decoded
     batch small when only its dead letters need the bytes.
     """
-    reader_json = reader_json or default_reader(schemas)
+    reader_json = reader_json or (default_reader(schemas) if schemas else NO_FIELDS)
     passthrough = T.StructType(
         [T.StructField(RAW_VALUE, f.dataType, True) if f.name == value_col else f
          for f in messages.schema.fields if keep_value or f.name != value_col])

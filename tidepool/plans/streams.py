@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import messages
 from tidepool.operators.hit_log import INDEX_FIELDS
 from tidepool.session import is_directory, run_folder, table
-from tidepool.sources.topics import ENVELOPE
+from tidepool.sources.topics import ANY_AGE, ENVELOPE
 from tidepool.streaming import jobs
 
 HIT_COLUMNS = ("topic", "partition", "offset", "schema_id", "hit_id", "visitor_id", "server_time",
@@ -32,7 +32,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema=ENVELOPE,
     one file is streamed from its folder, filtered to that file name.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):

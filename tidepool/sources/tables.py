@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.sources.topics import ANY_AGE
+
 
 def tail_table(spark: SparkSession, name: str, **options: str) -> DataFrame:
     """Stream the rows appended to catalog table ``name``.
@@ -21,7 +23,7 @@ def tail_table(spark: SparkSession, name: str, **options: str) -> DataFrame:
 def tail_files(spark: SparkSession, path: str, schema, file_format: str = "parquet",
                glob: str | None = None) -> DataFrame:
     """Stream the rows of files appearing under ``path`` (all present files first)."""
-    reader = spark.readStream.schema(schema).format(file_format)
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)

@@ -27,6 +27,11 @@ ENVELOPE = T.StructType([
 ])
 
 
+#: Option value that lets a file stream read files of any age; by default it skips those
+#: a week older than the newest one seen.
+ANY_AGE = "36500d"
+
+
 class DataLossError(RuntimeError):
     """A requested starting offset is no longer held by the topic."""
 
@@ -43,7 +48,7 @@ def read_archive_stream(spark: SparkSession, path: str,
     Files are looked up in every sub-folder, whatever its name.
     """
     reader = (spark.readStream.schema(ENVELOPE).format("parquet")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions import avro, json_text
 from tidepool.operators import decode, messages
 from tidepool.operators.hit_log import documents
-from tidepool.sources.topics import ENVELOPE, POSITION, distinct_messages, from_offsets
+from tidepool.sources.topics import ANY_AGE, ENVELOPE, POSITION, distinct_messages, from_offsets
 from tidepool.streaming.sinks import AuditedAppend, DocumentWriter
 from tidepool.streaming.tables import create_table, sample_schema, table_from_avro_schema
 
@@ -117,7 +117,7 @@ def ingest_landing_csv(spark: SparkSession, landing_dir: str, sample_path: str,
     schema = sample_schema(spark, sample_path)
     create_table(spark, target, schema, provider=provider, location=_at(table_root, target))
     reader = (spark.readStream.schema(schema).format(file_format)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE))
     if file_format == "csv":
         reader = (reader.option("header", "true").option("sep", sep).option("multiLine", "true")
                   .option("quote", '"').option("escape", '"').option("nullValue", "\u0000"))
@@ -192,7 +192,7 @@ def run_json_actions(stream: DataFrame, action: Callable[[dict], object] | None,
             if action is None:
                 return
             objs = (parsed.where(F.col("error").isNull())
-                    .select(*POSITION, F.col("value").cast("string").alias("value_text"))
+                    .select(*POSITION, F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"))
                     .repartition("topic", "partition")
                     .sortWithinPartitions("topic", "partition", "offset"))
             objs.mapInPandas(call_all, out_schema).write.insertInto(calls_table)
