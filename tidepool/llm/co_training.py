@@ -135,8 +135,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
     others = (ids.join(known, "_id", "left_anti").orderBy(*by_hash).limit(sample)
               .withColumn("_label", F.lit(None).cast(labels.schema[label_col].dataType)))
     chosen = F.broadcast(some.union(others))
-    return (docs.join(chosen, docs[id_col] == chosen["_id"])
-            .select("_id", text_features(docs[text_col]).alias("_text"), F.struct(*[docs[c] for c in metadata]).alias("_metadata"), "_label")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.struct(*metadata).alias("_metadata"))
+    return (rows.join(chosen, "_id").withColumn("_text", text_features("_text"))
             .dropDuplicates(["_id"]).orderBy("_id").collect())
 
 

@@ -59,7 +59,8 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", **
     return (pages.join(found, pages[site_col] == found["_site"], "left")
             .withColumn("_kept", F.when(F.col("_keys").isNotNull(), kept))
             .withColumns({"n_lines": n_lines.cast("long"),
-                          "n_dropped": F.coalesce(n_lines - F.size("_kept"), F.lit(0)).cast("long"),
+                          "n_dropped": F.when(F.col(text_col).isNotNull() & F.col("_kept").isNotNull(),
+                                              n_lines - F.size("_kept")).otherwise(0).cast("long"),
                           text_col: F.when(F.col(text_col).isNotNull() & F.col("_kept").isNotNull(),
                                            F.array_join("_kept", "\n")).otherwise(F.col(text_col))})
             .drop("_site", "_keys", "_kept"))
