@@ -228,6 +228,15 @@ def test_full_sync_keeps_the_newest_live_state_after_every_batch(spark):
         assert got == want, i
     dead = spark.table("people_dead").select("error").distinct().collect()
     assert {r.error for r in dead} <= {"bad_body", "no_key"}
+
+    # A query on a new checkpoint, fed by another topic folder, keeps what the table holds.
+    late = w.string_bytes("new") + w.long_bytes(7) + w.long_bytes(0)
+    topic_drop(spark, f"{root}/other", "drop=0", [(b"new", w.frame(5, late), "people", 0, 500, None, 0)])
+    full_sync_stream(spark, read_archive_stream(spark, f"{root}/other", 1), reg, "people",
+                     "people_dead", f"{root}/ck2", f"{root}/tables",
+                     subject="people-value").awaitTermination()
+    got = {r.visitor_key: (r.src_offset, r.src_partition) for r in spark.table("people").collect()}
+    assert got == {**want, "new": (500, 0)}
     for t in ("people", "people_state", "people_dead"):
         spark.sql(f"DROP TABLE {t}")
 
