@@ -299,3 +299,28 @@ def test_framed_messages_without_any_schema_are_unknown(spark):
     rows = spark.createDataFrame([(1, w.frame(9, b"x")), (2, None)], "id int, value binary")
     got = {r.id: r.error for r in decode.decode_framed(rows, {}).collect()}
     assert got == {1: "unknown_schema", 2: None}
+
+
+def test_schemas_are_resolved_at_every_level():
+    def event(inner, kinds, extra=()):
+        kind = {"type": "enum", "name": "Kind", "symbols": kinds, "default": kinds[0]}
+        return avro.parse_schema({"type": "record", "name": "E", "fields": [
+            {"name": "place", "type": ["null", {"type": "record", "name": "Place", "fields": inner}]},
+            {"name": "kinds", "type": {"type": "array", "items": kind}},
+            {"name": "either", "type": ["null", "int", "string"]}, *extra]})
+
+    city, zone = {"name": "city", "type": "string"}, {"name": "zone", "type": "int"}
+    writer = event([city, zone], ["other", "view", "tap"])
+    tags = {"name": "tags", "type": {"type": "map", "values": {"type": "array", "items": "int"}},
+            "default": {"a": [1]}}
+    reader = event([{**zone, "type": "double"}, {"name": "land", "type": "string", "default": "GB"}, city],
+                   ["other", "view"], [tags])
+    resolve = avro.projection(writer, reader)
+    assert resolve.apply((("Bath", 3), ["tap", "view"], (None, "x"))) == (
+        (3.0, "GB", "Bath"), ["other", "view"], (None, "x"), [("a", [1])])
+    assert resolve.apply((None, [], None)) == (None, [], None, [("a", [1])])
+
+
+def test_array_items_need_bytes():
+    with pytest.raises(avro.AvroError):
+        avro.parse_schema({"type": "array", "items": "null"})

@@ -113,7 +113,8 @@ def test_resume_ignores_starting_offsets_after_the_first_run(spark):
     topic_drop(spark, f"{root}/topic", "drop=0", event_messages(0, 30, 0) + event_messages(0, 30, 1))
     for i in range(2):
         if i:
-            topic_drop(spark, f"{root}/topic", "drop=1", event_messages(30, 40, 0))
+            # Offsets from 20 on are repeated.
+            topic_drop(spark, f"{root}/topic", "drop=1", event_messages(20, 40, 0))
         starting = {0: 10} if i == 0 else {0: 35, 1: 25}  # a later run's offsets are ignored
         q = jobs.read_from_offsets(read_archive_stream(spark, f"{root}/topic"), starting,
                                    f"{root}/ck", "copied", spark, table_root=f"{root}/tables")
@@ -122,6 +123,21 @@ def test_resume_ignores_starting_offsets_after_the_first_run(spark):
     got = sorted((r.partition, r.offset) for r in spark.table("copied").collect())
     assert got == sorted([(0, o) for o in range(10, 40)] + [(1, o) for o in range(30)])
     spark.sql("DROP TABLE copied")
+    spark.sql("DROP TABLE copied_audit")
+
+
+def test_offsets_below_the_committed_end_are_written_and_audited_once(spark):
+    root = fresh("late")
+    for i, (start, stop) in enumerate([(10, 20), (30, 40), (0, 35), (0, 40)]):
+        topic_drop(spark, f"{root}/topic", f"drop={i}", event_messages(start, stop, 0))
+        jobs.read_from_offsets(read_archive_stream(spark, f"{root}/topic"), {}, f"{root}/ck", "late",
+                               spark, table_root=f"{root}/tables").awaitTermination()
+    spark.catalog.refreshTable("late")
+    assert sorted(r.offset for r in spark.table("late").collect()) == list(range(40))
+    audit = spark.table("late_audit").select("from_offset", "until_offset", "n_messages").collect()
+    assert sorted(map(tuple, audit)) == [(0, 10, 10), (10, 20, 10), (20, 30, 10), (30, 40, 10)]
+    spark.sql("DROP TABLE late")
+    spark.sql("DROP TABLE late_audit")
 
 
 def test_documents_reach_a_per_partition_writer(spark):

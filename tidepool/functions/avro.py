@@ -1,9 +1,9 @@
 """Avro binary codec and type mapping, written from the Apache Avro specification.
 
-Spark's own ``from_avro`` lives in the optional ``spark-avro`` package.  Where that
-package is not deployed, the decoders in ``tidepool.operators.decode`` run this codec
-inside ``mapInArrow`` tasks: the executors decode whole Arrow batches, one reader per
-writer schema, prepared once per task.
+The decoders in ``tidepool.operators.decode`` run this codec inside ``mapInArrow`` tasks:
+the executors decode whole Arrow batches, one reader per writer schema, prepared once per
+task.  Unlike Spark's ``from_avro``, it gives each undecodable message a reason and needs no
+extra package.
 
 A *reader* here is a compiled closure ``read(buf, pos) -> (value, pos)``.  Records decode
 to tuples in field order; maps to ``list[(key, value)]`` (Arrow's map layout); arrays to
@@ -99,7 +99,10 @@ def parse_schema(schema: str | dict | list) -> Any:
             named.setdefault(name.rsplit(".", 1)[-1], out)
             return out
         if kind == "array":
-            return {"type": "array", "items": walk(node["items"], namespace, stack)}
+            items = walk(node["items"], namespace, stack)
+            if _min_size(items) == 0:
+                raise AvroError("array items that take no bytes: a few bytes could claim any length")
+            return {"type": "array", "items": items}
         if kind == "map":
             return {"type": "map", "values": walk(node["values"], namespace, stack)}
         return dict(node)  # primitive with attributes, e.g. a logical type
@@ -251,6 +254,12 @@ def _read_null(buf: bytes, pos: int) -> tuple[None, int]:
     return None, pos
 
 
+def _decimal(unscaled: bytes, scale: int) -> Decimal:
+    """Built from its digits: arithmetic would round to the context's 28."""
+    n = int.from_bytes(unscaled, "big", signed=True)
+    return Decimal((int(n < 0), tuple(map(int, str(abs(n)))), -scale))
+
+
 def compile_reader(node: dict) -> Callable[[bytes, int], tuple[Any, int]]:
     """Build a reader closure for a parsed schema node."""
     kind = node["type"]
@@ -261,11 +270,9 @@ def compile_reader(node: dict) -> Callable[[bytes, int], tuple[Any, int]]:
 
         def read_decimal(buf, pos):
             b, pos = raw(buf, pos)
-            n = int.from_bytes(b, "big", signed=True)
-            if abs(n) >= limit:
+            if abs(int.from_bytes(b, "big", signed=True)) >= limit:
                 raise AvroError("decimal exceeds its precision")
-            # Built from its digits: arithmetic would round to the context's 28.
-            return Decimal((int(n < 0), tuple(map(int, str(abs(n)))), -scale)), pos
+            return _decimal(b, scale), pos
         return read_decimal
     if kind == "long" and logical in ("timestamp-millis", "local-timestamp-millis"):
         def read_millis(buf, pos):
@@ -319,7 +326,7 @@ def compile_reader(node: dict) -> Callable[[bytes, int], tuple[Any, int]]:
                 if n < 0:
                     n = -n
                     _, pos = _read_long(buf, pos)
-                if n * item_size > len(buf) - pos or n > len(buf) * 8 + 64:
+                if n * item_size > len(buf) - pos:
                     raise AvroError("invalid length")
                 for _ in range(n):
                     v, pos = item(buf, pos)
@@ -442,26 +449,39 @@ class Projection:
         return tuple(out)
 
 
-def _base(node: dict) -> dict:
-    if node["type"] == "union":
-        ok, inner = _nullable_union(node)
-        if ok:
-            return inner
-    return node
+def _members(union: dict) -> list[dict]:
+    return [b for b in union["branches"] if b["type"] != "null"]
 
 
-def _default_value(field: dict, node: dict) -> Any:
-    """Reader-side value of a field default, in the codec's in-memory form."""
-    value = field["default"]
-    base = _base(node)
+def _many_valued(node: dict) -> bool:
+    """Whether values of a union are held as one slot per member (see :func:`spark_type`)."""
+    return (node["type"] == "union" and not _nullable_union(node)[0]
+            and sorted(m["type"] for m in _members(node)) not in (["int", "long"], ["double", "float"]))
+
+
+def _in_slot(members: list[dict], i: int, value: Any) -> tuple:
+    return tuple(value if j == i else None for j in range(len(members)))
+
+
+def _default_value(node: dict, value: Any) -> Any:
+    """A default as the schema states it, in the codec's in-memory form."""
     if value is None:
         return None
+    if _many_valued(node):  # the default belongs to the first branch
+        return _in_slot(_members(node), 0, _default_value(_members(node)[0], value))
+    base = _members(node)[0] if node["type"] == "union" else node
     if base["type"] == "map":
-        return list(value.items())
+        return [(k, _default_value(base["values"], v)) for k, v in value.items()]
+    if base["type"] == "array":
+        return [_default_value(base["items"], v) for v in value]
     if base["type"] == "record":
-        return tuple(value.get(f["name"]) for f in base["fields"])
-    if base["type"] in ("bytes", "fixed") and isinstance(value, str):
-        return value.encode("latin-1")
+        return tuple(_default_value(f["type"], value.get(f["name"], f.get("default")))
+                     for f in base["fields"])
+    if base["type"] in ("bytes", "fixed"):
+        raw = value.encode("latin-1")
+        return _decimal(raw, base.get("scale", 0)) if base.get("logicalType") == "decimal" else raw
+    if base.get("logicalType") in ("timestamp-millis", "local-timestamp-millis"):
+        return value * 1000
     return value
 
 
@@ -507,27 +527,69 @@ def _utf8_text(v: bytes) -> str:
     return v.decode("utf-8", "replace")
 
 
-def projection(writer: dict, reader: dict) -> Projection:
-    """Field mapping from a writer record to a reader record (top level)."""
-    if not can_read(writer, reader):
-        raise AvroError("writer schema cannot be read with the reader schema")
+def _record_sources(writer: dict, reader: dict) -> tuple:
+    """Per reader field: where its value comes from (see :class:`Projection`)."""
     index = {f["name"]: i for i, f in enumerate(writer["fields"])}
     sources = []
     for rf in reader["fields"]:
         i = index.get(rf["name"])
         if i is None:
-            sources.append(("default", _default_value(rf, rf["type"])))
-            continue
-        wt, rt = _base(writer["fields"][i]["type"])["type"], _base(rf["type"])["type"]
-        conv = None
-        if wt == "string" and rt == "bytes":
-            conv = _utf8_bytes
-        elif wt == "bytes" and rt == "string":
-            conv = _utf8_text
-        elif wt in ("int", "long") and rt in ("float", "double"):
-            conv = float
-        sources.append(("field", i, conv))
-    return Projection(tuple(sources))
+            sources.append(("default", _default_value(rf["type"], rf["default"])))
+        else:
+            sources.append(("field", i, _converter(writer["fields"][i]["type"], rf["type"])))
+    return tuple(sources)
+
+
+def _converter(writer: dict, reader: dict) -> Callable[[Any], Any] | None:
+    """Turns a non-null value of the writer's type into the reader's; None when it stays as it is."""
+    if _many_valued(writer):
+        each = [_converter(m, reader) for m in _members(writer)]
+
+        def from_slots(slots):
+            i = next((i for i, v in enumerate(slots) if v is not None), None)
+            return None if i is None else each[i](slots[i]) if each[i] else slots[i]
+        return None if writer == reader else from_slots
+    if writer["type"] == "union":
+        members = _members(writer)
+        return _converter(members[0], reader) if members else None
+    if reader["type"] == "union":
+        members = _members(reader)
+        fits = [i for i, m in enumerate(members) if can_read(writer, m)]
+        if not fits:
+            return None
+        i = next((i for i in fits if members[i]["type"] == writer["type"]), fits[0])
+        inner = _converter(writer, members[i])
+        if not _many_valued(reader):
+            return inner
+        return lambda v: _in_slot(members, i, inner(v) if inner else v)
+    wt, rt = writer["type"], reader["type"]
+    if wt == "string" and rt == "bytes":
+        return _utf8_bytes
+    if wt == "bytes" and rt == "string":
+        return _utf8_text
+    if wt in ("int", "long") and rt in ("float", "double"):
+        return float
+    if wt == "enum" and set(writer["symbols"]) - set(reader["symbols"]):
+        known, other = frozenset(reader["symbols"]), reader["default"]
+        return lambda v: v if v in known else other
+    if wt == "array":
+        item = _converter(writer["items"], reader["items"])
+        return item and (lambda vs: [None if v is None else item(v) for v in vs])
+    if wt == "map":
+        item = _converter(writer["values"], reader["values"])
+        return item and (lambda kvs: [(k, None if v is None else item(v)) for k, v in kvs])
+    if wt == "record":
+        sources = _record_sources(writer, reader)
+        same = tuple(("field", i, None) for i in range(len(writer["fields"])))
+        return None if sources == same else Projection(sources).apply
+    return None
+
+
+def projection(writer: dict, reader: dict) -> Projection:
+    """Field mapping from a writer record to a reader record, resolved at every level."""
+    if not can_read(writer, reader):
+        raise AvroError("writer schema cannot be read with the reader schema")
+    return Projection(_record_sources(writer, reader))
 
 
 # --------------------------------------------------------------------------- arrow
@@ -722,7 +784,7 @@ class _Emitter:
         self.put(depth + 2, f"{c} = -{c}")
         self.varint(depth + 2, self.name("_skip"))
         least = 1 if is_map else _min_size(item)
-        self.put(depth + 1, f"if {c} * {least} > L - pos or {c} > L * 8 + 64: raise AvroError('invalid length')")
+        self.put(depth + 1, f"if {c} * {least} > L - pos: raise AvroError('invalid length')")
         self.put(depth + 1, f"for _ in range({c}):")
         if is_map:
             n = self.name("_n")

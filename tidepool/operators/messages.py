@@ -102,7 +102,7 @@ def dead_letters(hit_messages: DataFrame, profile_messages: DataFrame,
             keyless = decode.decode_framed(rows.where(F.col("key").isNull()), schemas, keep_value=True)
             letters.append(keyed.where(F.col("error").isNotNull()).select(*raw, "error"))
             letters.append(keyless.select(*raw, F.coalesce("error", F.lit(NO_KEY)).alias("error")))
-    track = distinct_messages(track_messages, *envelope)
+    track = json_text.with_repeated_keys(distinct_messages(track_messages, *envelope))
     parsed = json_text.parse(F.col("value").cast("string"))
     letters.append(track.where(F.col("value").isNotNull())
                    .select(*envelope, json_text.object_error(parsed).alias("error"))

@@ -131,16 +131,24 @@ def check_offsets_available(messages: DataFrame, starting_offsets: Mapping[int,
         raise DataLossError(f"offsets no longer available (requested, earliest): {lost}")
 
 
-def payload_project(messages: DataFrame, keep_position: bool = True) -> DataFrame:
-    """Keep each message's value, with its position, and drop the rest of the envelope."""
+def payload_project(messages: DataFrame, keep_position: bool = True, dedupe: bool = True) -> DataFrame:
+    """Keep each message's value, with its position, and drop the rest of the envelope.
+
+    Pass ``dedupe=False`` on a Kafka stream, as for :func:`text_scan`.
+    """
     if not keep_position:
         return messages.select("value")
-    return distinct_messages(messages, "value").select(*POSITION, "value")
+    rows = distinct_messages(messages, "value") if dedupe else messages
+    return rows.select(*POSITION, "value")
 
 
-def text_scan(messages: DataFrame) -> DataFrame:
-    """Key and value as UTF-8 text with the position, one row per message."""
-    return (distinct_messages(messages, "key", "value")
-            .select(*POSITION,
-                    F.col("key").cast("string").alias("key_text"),
-                    F.col("value").cast("string").alias("value_text")))
+def text_scan(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Key and value as UTF-8 text with the position, one row per message.
+
+    ``dedupe`` drops the repeated copies that an archive can hold.  Pass False on a Kafka
+    stream: it repeats no position, and a stream would keep every message in its state.
+    """
+    rows = distinct_messages(messages, "key", "value") if dedupe else messages
+    return rows.select(*POSITION,
+                       F.col("key").cast("string").alias("key_text"),
+                       F.col("value").cast("string").alias("value_text"))

@@ -183,7 +183,8 @@ def run_json_actions(stream: DataFrame, action: Callable[[dict], object] | None,
             yield pdf
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_messages(batch, *ENVELOPE.names).where(F.col("value").isNotNull())
+        rows = json_text.with_repeated_keys(
+            distinct_messages(batch, *ENVELOPE.names).where(F.col("value").isNotNull()))
         v = json_text.parse(F.col("value").cast("string"))
         parsed = rows.withColumn("error", json_text.object_error(v)).persist()
         try:
@@ -231,11 +232,16 @@ def windowed_hit_counts(stream: DataFrame, registry: DataFrame, target: str, che
                         spark: SparkSession, window: str = "10 minutes",
                         watermark: str = "1 hour", trigger: dict | None = None,
                         table_root: str | None = None) -> StreamingQuery:
-    """Hits per event-time window and event type, each window emitted once it closes."""
+    """Hits per event-time window and event type, each window emitted once it closes.
+
+    Repeated copies of a message count once; their positions are kept until the watermark
+    passes them.
+    """
     schemas = decode.subject_schemas(registry, messages.HIT_SUBJECT)
     decoded = decode.decode_framed(stream.select(*POSITION, "value"), schemas)
     hits = messages.good_rows(decoded)
     counts = (hits.withWatermark("server_time", watermark)
+              .dropDuplicatesWithinWatermark(list(POSITION))
               .groupBy(F.window("server_time", window).alias("w"), "event_type")
               .agg(F.count(F.lit(1)).alias("n_hits"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -248,11 +254,15 @@ def windowed_hit_counts(stream: DataFrame, registry: DataFrame, target: str, che
 def session_windows(stream: DataFrame, registry: DataFrame, target: str, checkpoint: str,
                     spark: SparkSession, gap: str = "30 minutes", watermark: str = "1 hour",
                     trigger: dict | None = None, table_root: str | None = None) -> StreamingQuery:
-    """Visitor sessions as event-time gap windows, each emitted once the watermark passes it."""
+    """Visitor sessions as event-time gap windows, each emitted once the watermark passes it.
+
+    Repeated copies of a message count once.
+    """
     schemas = decode.subject_schemas(registry, messages.HIT_SUBJECT)
     decoded = decode.decode_framed(stream.select(*POSITION, "value"), schemas)
     hits = messages.good_rows(decoded)
     sessions = (hits.withWatermark("server_time", watermark)
+                .dropDuplicatesWithinWatermark(list(POSITION))
                 .groupBy(F.session_window("server_time", gap).alias("s"), "visitor_id")
                 .agg(F.count(F.lit(1)).alias("n_hits"), F.sum("revenue").alias("revenue"))
                 .select("visitor_id", F.col("s.start").alias("session_start"),
@@ -264,13 +274,16 @@ def session_windows(stream: DataFrame, registry: DataFrame, target: str, checkpo
 
 def read_from_offsets(stream: DataFrame, starting_offsets: dict[int, int], checkpoint: str,
                       target: str, spark: SparkSession,
-                      trigger: dict | None = None, table_root: str | None = None) -> StreamingQuery:
-    """Copy messages at or after per-partition starting offsets into ``target``.
+                      trigger: dict | None = None, table_root: str | None = None,
+                      audit: str | None = None, dedupe: bool = True) -> StreamingQuery:
+    """Copy messages at or after per-partition starting offsets into ``target``, each once.
 
     The first run records its starting offsets beside the checkpoint; every later run on
     the same checkpoint uses the recorded ones and ignores the parameter, as Spark's
     Kafka source does with ``startingOffsets``.  The checkpoint makes each run resume
-    after the last processed input, and a replayed batch is filtered the same way.
+    after the last processed input.  Appends are audited in ``audit`` (by default
+    ``<target>_audit``), so neither a replayed batch nor a position that a later batch
+    repeats is written twice.  ``dedupe`` as in the hit ingest.
     """
     recorded = f"{checkpoint.rstrip('/')}-starting-offsets"
     if _exists(spark, recorded):
@@ -281,13 +294,21 @@ def read_from_offsets(stream: DataFrame, starting_offsets: dict[int, int], check
                                "value string").coalesce(1).write.text(recorded))
     rows = from_offsets(stream, starting_offsets)
     create_table(spark, target, ENVELOPE, location=_at(table_root, target))
+    prepare = (lambda batch: distinct_messages(batch, *ENVELOPE.names)) if dedupe else None
+    return _audited(spark, rows, target, audit, checkpoint, table_root, trigger, prepare)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        distinct_messages(batch, *ENVELOPE.names).select(*ENVELOPE.names).write.insertInto(target)
-        spark.catalog.refreshTable(target)
 
-    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(w, trigger)
+def _audited(spark: SparkSession, rows: DataFrame, target: str, audit: str | None, checkpoint: str,
+             table_root: str | None, trigger: dict | None,
+             prepare: Callable[[DataFrame], DataFrame] | None) -> StreamingQuery:
+    """Start an audited append of one stream to one table."""
+    audit = audit or f"{target}_audit"
+    sink = AuditedAppend(spark, audit_table=audit, outputs={target: lambda batch: batch},
+                         state_dir=f"{checkpoint.rstrip('/')}-batches", prepare=prepare,
+                         audit_location=_at(table_root, audit))
+    query = _start(rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
+    sink.bind(query.id)
+    return query
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -344,7 +365,7 @@ def ingest_tracker_json(spark: SparkSession, stream: DataFrame, target: str, dea
 
     def prepare(batch: DataFrame) -> DataFrame:
         rows = distinct_messages(batch, *ENVELOPE.names) if dedupe else batch.select(*ENVELOPE.names)
-        rows = rows.where(F.col("value").isNotNull())
+        rows = json_text.with_repeated_keys(rows.where(F.col("value").isNotNull()))
         v = json_text.parse(F.col("value").cast("string"))
         return rows.withColumn("v", v).withColumn("error", json_text.object_error(F.col("v")))
 
@@ -366,27 +387,26 @@ def ingest_tracker_json(spark: SparkSession, stream: DataFrame, target: str, dea
 def enrich_hits_stream(spark: SparkSession, stream: DataFrame, registry: DataFrame,
                        profile_table: str, target: str, checkpoint: str,
                        table_root: str | None = None, trigger: dict | None = None,
-                       dedupe: bool = True) -> StreamingQuery:
-    """Append each decodable hit with its visitor's profile as the synced table holds it.
+                       dedupe: bool = True, audit: str | None = None) -> StreamingQuery:
+    """Append each decodable hit once, with its visitor's profile as the synced table holds it.
 
     A stream-static left join: the profile table (for example one kept by
     ``full_sync_stream``) is read again for every micro-batch, so each batch sees the
     state current when it runs; hits without a live profile get null profile columns.
+    Appends are audited in ``audit`` (by default ``<target>_audit``).
     """
     schemas = decode.subject_schemas(registry, messages.HIT_SUBJECT)
-    rows = stream.select(*POSITION, "value")
-    hits = messages.good_rows(decode.decode_framed(rows, schemas)).select(
-        *POSITION, "hit_id", "visitor_id")
-    profile = (spark.table(profile_table)
-               .select(F.col("visitor_key").alias("visitor_id"), "country", "segment", "lifetime_value"))
-    enriched = hits.join(profile, "visitor_id", "left").select(
-        *POSITION, "hit_id", "visitor_id", "country", "segment", "lifetime_value")
-    create_table(spark, target, enriched.schema, location=_at(table_root, target))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = distinct_messages(batch, *batch.columns) if dedupe else batch
-        out.select(*spark.table(target).columns).write.insertInto(target)
-        spark.catalog.refreshTable(target)
-
-    w = enriched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(w, trigger)
+    def enrich(batch: DataFrame) -> DataFrame:
+        rows = distinct_messages(batch, "value") if dedupe else batch.select(*POSITION, "value")
+        hits = messages.good_rows(decode.decode_framed(rows, schemas)).select(
+            *POSITION, "hit_id", "visitor_id")
+        spark.catalog.refreshTable(profile_table)
+        profile = spark.table(profile_table).select(
+            F.col("visitor_key").alias("visitor_id"), "country", "segment", "lifetime_value")
+        return hits.join(profile, "visitor_id", "left").select(
+            *POSITION, "hit_id", "visitor_id", "country", "segment", "lifetime_value")
+
+    schema = enrich(spark.createDataFrame([], ENVELOPE)).schema
+    create_table(spark, target, schema, location=_at(table_root, target))
+    return _audited(spark, stream, target, audit, checkpoint, table_root, trigger, enrich)

@@ -56,7 +56,7 @@ class AuditedAppend:
 
     Before writing, a batch leaves an intent marker (a small file under ``state_dir``);
     after all outputs are written, it records one audit row per (topic, partition) with
-    the offset range it consumed.  Batches commit in order, so on a restart a batch id at
+    the offset range it consumed, and one per gap of earlier ranges that late offsets fill.  Batches commit in order, so on a restart a batch id at
     or below the last audited one is skipped, and a batch id with an intent but no audit is
     a re-run of a batch that may have written part of its rows: only then are its rows
     checked against the outputs.  Rows below a partition's committed end (re-deliveries)
@@ -142,8 +142,8 @@ class AuditedAppend:
         """Per (topic, partition) of the batch, in one aggregate: the full offset range and the
         range from the partition's committed end onwards (what the audit records).
 
-        Consumption never moves back, so an audited range starts where the last committed
-        one ended; re-delivered positions below it are replays, and ranges never overlap.
+        Positions below the committed end are replays or arrive late (see ``late_ranges``);
+        either way audited ranges never overlap.
         """
         ends = self._committed_end()
         fresh = F.when(ends.isNull() | (F.col("offset") >= ends), F.col("offset"))
@@ -154,6 +154,35 @@ class AuditedAppend:
                      F.count("fresh").alias("n_messages"))
                 .collect())
 
+    def late_ranges(self, positions: DataFrame, stale: list) -> list:
+        """Ranges of the batch that lie below the committed end and that no batch audited yet.
+
+        ``stale`` are the batch's ranges that reach below the end.  The audit rows around
+        them leave gaps; positions found in a gap are late, and get one range per gap.
+        """
+        if not stale:
+            return []
+        audited = (self.spark.table(self.audit_table).where(F.col("query") == self.query)
+                   .withColumnsRenamed({"from_offset": "lo", "until_offset": "hi"}))
+        gaps = []
+        for r in stale:
+            at, end = r.lo, self._until[(r.topic, r.partition)]
+            held = audited.where((F.col("topic") == r.topic) & (F.col("partition") == r.partition)
+                                 & (F.col("hi") > r.lo) & (F.col("lo") <= r.hi))
+            for h in sorted(held.select("lo", "hi").collect()) + [(end, end)]:
+                if h[0] > at:
+                    gaps.append((r.topic, r.partition, at, h[0]))
+                at = max(at, h[1])
+        if not gaps:
+            return []
+        spans = self.spark.createDataFrame(gaps, "topic string, partition int, lo long, hi long")
+        return (positions.join(spans, ["topic", "partition"])
+                .where((F.col("offset") >= F.col("lo")) & (F.col("offset") < F.col("hi")))
+                .groupBy("topic", "partition", "lo")
+                .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
+                     F.count(F.lit(1)).alias("n_messages"))
+                .collect())
+
     def committed(self, batch_id: int) -> bool:
         """Whether this batch id already wrote its audit rows."""
         self._load()
@@ -170,7 +199,8 @@ class AuditedAppend:
             self._last_intent = batch_id
         # Offset ranges come from the raw positions (a narrow read, no decoding), so the
         # prepared batch is first computed, and cached, by the first output's write.
-        ranges = self.batch_ranges(batch.select(*POSITION).distinct())
+        positions = batch.select(*POSITION).distinct()
+        ranges = self.batch_ranges(positions)
         if not ranges:
             return
         if self.prepare is not None:
@@ -193,9 +223,10 @@ class AuditedAppend:
             if self.after_write is not None:
                 self.after_write(batch_id)
             fresh = [r for r in ranges if r.n_messages > 0]
+            consumed = fresh + self.late_ranges(positions, stale)
             audit = self.spark.createDataFrame(
                 [(self.query, int(batch_id), r.topic, int(r.partition), int(r.from_offset),
-                  int(r.until_offset), int(r.n_messages)) for r in fresh], AUDIT_SCHEMA)
+                  int(r.until_offset), int(r.n_messages)) for r in consumed], AUDIT_SCHEMA)
             audit.write.insertInto(self.audit_table)
             self.spark.catalog.refreshTable(self.audit_table)
             for r in fresh:
