@@ -55,6 +55,18 @@ def test_split_groups_count_every_link_once(spark):
     assert result(spark.createDataFrame(rows, SCHEMA), group_rows=7) == brute_force(rows)
 
 
+def test_stars_stay_whole(spark):
+    axes = np.linalg.qr(np.random.default_rng(6).standard_normal((64, 64)))[0]
+    rows = []
+    for label, place in enumerate((0, 25, 50)):
+        star = [0.96 * axes[0] + 0.28 * axis for axis in axes[1:51]]
+        star.insert(place, axes[0])
+        rows += [(100 * label + i, np.float32(v).tolist(), label) for i, v in enumerate(star)]
+    expected = brute_force(rows)
+    assert sorted(n for n, *_ in expected.values()) == [1] * 150 + [50] * 3
+    assert result(spark.createDataFrame(rows, SCHEMA)) == expected
+
+
 def test_recall_at_the_threshold():
     random = np.random.default_rng(5)
     x, z = (random.standard_normal((2000, 64)) for _ in range(2))

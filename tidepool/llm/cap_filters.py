@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from tidepool.llm.scale import GROUP_ROWS, dealt_by_key, whole_groups
-from tidepool.operators.graph import smallest_reachable
+from tidepool.operators.graph import smallest_reachable, united
 from tidepool.session import written
 
 COSINE = 0.93
@@ -92,7 +92,7 @@ def _first_shared(a: list[np.ndarray], b: list[np.ndarray], current: int) -> np.
 
 
 def _links(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
-    """Per vector and filter group: id, an id it is joined with, and links first found here."""
+    """Per vector and filter group: id, the first id it is joined with by any chain of links, and links first found here."""
     key = table["key"].to_numpy()
     edges = np.r_[0, np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
     columns = {c: table[c].to_numpy() for c in ("id", "copies", "filter", "part", "low", "high")}
@@ -112,7 +112,7 @@ def _links(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
             if not len(i):
                 continue
             own = own or [f.values.to_numpy() for f in filters.slice(start, n)]
-            np.minimum.at(joined, j, i)
+            joined = united(joined, i, j)
             new = _first_shared([own[k] for k in i], [own[k] for k in j], current[0])
             np.add.at(links, i[new], copies[j[new]])
             np.add.at(links, j[new], copies[i[new]])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,17 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     return rank.select(F.col("node").alias("url"), "rank")
 
 
+def united(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` after the groups of each ``a`` and ``b`` are joined; a group is named by its first member."""
+    root = root.copy()
+    while len(apart := np.flatnonzero(root[a] != root[b])):
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def smallest_reachable(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """For every id that links join to another one: ``node`` and ``label``, the smallest id reachable.
 
