@@ -46,6 +46,16 @@ def test_boilerplate_lines_go_from_their_site_only(spark):
     assert line_dedup.drop_boilerplate(df.limit(0), "source").count() == 0
 
 
+def test_copies_keep_their_lines(spark):
+    texts = [f"menu\n{'notice' if i < 5 else 'no notice ' + str(i)}\nown {i}\nmore {i}" for i in range(60)]
+    texts += ["first\nsecond\n\nthird"] * 30 + [f"shared\nlines\nof variants\nvariant {i}" for i in range(10)]
+    df = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(df, "source").collect()}
+    assert [got[i] for i in range(60, 100)] == texts[60:]
+    assert got[3] == "own 3\nmore 3"
+    assert got[7] == "no notice 7\nown 7\nmore 7"
+
+
 def test_mix_meets_its_targets(spark):
     rnd = random.Random(2)
     rows = [(i, "w " * rnd.randint(0, 40), rnd.choice(["a", "a", "a", "b", "c", "", None])) for i in range(900)] + [(None, "w", "a")]

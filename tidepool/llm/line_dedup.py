@@ -2,7 +2,9 @@
 
 Navigation, notices and footers recur on the pages of one site, but not elsewhere.  For
 each site, the pages holding a line are divided by the pages of the site; lines above a
-ratio are boilerplate there and go from its pages.
+ratio are boilerplate there and go from its pages.  Copies of a page count once, and a page
+that would lose most of its lines is a variant of others rather than framed by boilerplate:
+it stays whole, for near-duplicate removal to judge.
 """
 
 from __future__ import annotations
@@ -31,16 +33,17 @@ def boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", ratio:
                 min_pages: int = MIN_PAGES) -> DataFrame:
     """Per ``site``, the keys of its boilerplate lines as one array, ``keys``.
 
-    A line must be on more than ``ratio`` of the site's pages and on ``min_pages`` at least.
+    A line must be on more than ``ratio`` of the site's pages and on ``min_pages`` at least;
+    pages with the same lines, blank ones aside, are one page.
     A site has at most ``1 / ratio`` times as many such lines as its mean page has lines,
     so the arrays stay small.
     """
-    keys = F.array_distinct(F.transform(lines_of(F.col(text_col)), line_key))
-    sites = pages.select(F.col(site_col).alias("site"), keys.alias("keys")).where("site is not null")
-    counts = (sites.select("site", F.explode("keys").alias("key")).where("key is not null")
+    keys = F.array_compact(F.array_distinct(F.transform(lines_of(F.col(text_col)), line_key)))
+    distinct = written(pages.select(F.col(site_col).alias("site"), keys.alias("keys")).where("site is not null").distinct())
+    counts = (distinct.select("site", F.explode("keys").alias("key"))
               .groupBy("site", "key").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_pages))
-    totals = pages.groupBy(F.col(site_col).alias("site")).agg(F.count(F.lit(1)).alias("n_pages"))
+    totals = distinct.groupBy("site").agg(F.count(F.lit(1)).alias("n_pages"))
     return (counts.join(totals, "site").where(F.col("n") > ratio * F.col("n_pages"))
             .groupBy("site").agg(F.collect_list("key").alias("keys")))
 
@@ -48,16 +51,18 @@ def boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", ratio:
 def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", **options) -> DataFrame:
     """``pages`` with boilerplate lines removed from the text, and ``n_lines``, ``n_dropped``.
 
-    Blank lines stay.  Pages without a site keep every line; null texts stay null and have
-    no lines.  Repeated rows each count as a page.
+    Blank lines stay.  Pages without a site keep every line, and so do those of whose other
+    lines more than half are boilerplate; null texts stay null and have no lines.
     """
     found = written(boilerplate(pages, site_col, text_col, **options)
                    .select(F.col("site").alias("_site"), F.col("keys").alias("_keys")))
     lines = lines_of(F.col(text_col))
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_keys", line_key(line)), F.lit(False)))
+    n_filled = F.size(F.filter(lines, lambda line: line_key(line).isNotNull()))
     n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines))
     return (pages.join(found, pages[site_col] == found["_site"], "left")
             .withColumn("_kept", F.when(F.col("_keys").isNotNull(), kept))
+            .withColumn("_kept", F.when(2 * (F.size(lines) - F.size("_kept")) <= n_filled, F.col("_kept")))
             .withColumns({"n_lines": n_lines.cast("long"),
                           "n_dropped": F.when(F.col(text_col).isNotNull() & F.col("_kept").isNotNull(),
                                               n_lines - F.size("_kept")).otherwise(0).cast("long"),
