@@ -115,6 +115,15 @@ def test_url_rules_and_templates(spark):
     assert url_filters.judge(df.limit(0)).count() == 0
 
 
+def test_url_verdicts_do_not_depend_on_the_number_of_pages(spark):
+    for size in (1, 20):
+        urls = [f"https://{host}/{i}" for host, n in (("a.net/es", 25), ("a.net/en", 25), ("b.net/es", 400), ("b.net/pt", 10), ("c.com/x", 400))
+                for i in range(n * size)]
+        verdicts = url_filters.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+        learned = verdicts.where("rule is null").select("host", "verdict").distinct().collect()
+        assert sorted(map(tuple, learned)) == [("a.net", "allow"), ("b.net", "block")]
+
+
 def test_co_training_separates_held_out_documents(spark):
     rnd = random.Random(3)
     good = lambda: " ".join("".join(rnd.choices("aeiou", k=5)) for _ in range(30))

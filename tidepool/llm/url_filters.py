@@ -2,7 +2,7 @@
 
 A site's paths form a tree.  Segments that vary too much become wildcards, branches that
 look alike below their first segment are merged, and the resulting templates are judged by
-the share of their labelled urls that are bad.
+the share of their urls that are bad, unlabelled ones counting as an average labelled url.
 """
 
 from __future__ import annotations
@@ -77,8 +77,9 @@ def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """One row per page: id, ``host``, ``path``, ``rule``, ``verdict`` and ``template``.
 
     Urls that a rule decides are the labelled ones.  A template is blocked if the bad share
-    of its labelled urls, smoothed by ``PRIOR_URLS`` urls of the overall share, reaches
-    ``purity``; one without labelled urls is allowed unless that share itself does.
+    of its urls reaches ``purity``.  Its unlabelled urls, and ``PRIOR_URLS`` more, count with
+    the bad share of all labelled urls, so more pages of the same mix do not turn a verdict
+    against the unlabelled ones; a template without labelled urls has just that share.
     Repeated pages each count; null or malformed urls have empty parts and are allowed.
     """
     host, path = url_parts(F.col(url_col))
@@ -91,8 +92,9 @@ def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     labelled, n_bad = shapes.agg(F.sum("n_labelled"), F.sum("n_bad")).first()
     prior = n_bad / labelled if labelled else 0.0
     tree = shapes.join(templates(shapes.select("host", "shape", "n")), ["host", "shape"])
+    unknown = F.sum(F.col("n") - F.col("n_labelled")) + PRIOR_URLS
     judged = tree.groupBy("host", "branch", "tail").agg(
-        ((F.sum("n_bad") + PRIOR_URLS * prior) / (F.sum("n_labelled") + PRIOR_URLS)).alias("bad_share"))
+        ((F.sum("n_bad") + prior * unknown) / (F.sum("n_labelled") + unknown)).alias("bad_share"))
     known = written(tree.select("host", "shape", "branch", "tail").join(judged, ["host", "branch", "tail"])
                     .select("host", "shape", F.concat_ws("/", "host", "branch", "tail").alias("template"), "bad_share"))
     return parts.join(known, ["host", "shape"]).select(
