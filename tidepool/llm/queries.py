@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import (byte_bpe, cap_filters, co_training, line_dedup, mixing, quality_rules, simhash,
-                          suffix_dedup, token_counts, url_filters)
+from tidepool.llm import (byte_bpe, cap_filters, co_training, collocations, line_dedup, mixing, piece_table,
+                          quality_rules, relative_lz, simhash, suffix_dedup, token_counts, url_filters)
 from tidepool.session import table
 
 
@@ -82,3 +82,23 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     cut = suffix_dedup.remove_repeats(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
                       sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def copied_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    cut = relative_lz.remove_copied(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and arranged for fill-in-the-middle training, with digests of
+    the result and of the document restored from it."""
+    made = piece_table.rearrange(table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       piece_table.output_digest("text", "form", "prefix_chars", "middle_chars").alias("output_sha256"),
+                       piece_table.restored_digest("output", "form").alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
