@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from tidepool.llm import collocations
 
 SETTINGS = {"min_count": 3, "top": 40}
@@ -59,9 +61,12 @@ def test_longer_phrases(spark):
 
 def test_every_phrase_is_in_one_chunk():
     for _, text in made_rows():
-        inside = Counter(p for chunk, own in collocations.parse((text or "").encode()) for p in collocations.phrases(chunk.decode(), own, 3))
+        chunks = list(collocations.parse((text or "").encode()))
+        found = collocations.Phrases([chunk for chunk, _ in chunks], np.array([own for _, own in chunks], int))
+        starts = found.starts(3, {})
+        inside = Counter(found.words.data[a:b] for a, b in zip(found.words.starts[starts], found.words.ends[starts + 2]))
         words = [piece.split() for piece in re.split(b"[.,;:!?\x0A-\x0D]", (text or "").encode().lower())]
-        assert inside == Counter(b" ".join(w[i:i + 3]).decode() for w in words for i in range(len(w) - 2))
+        assert inside == Counter(b" ".join(w[i:i + 3]) for w in words for i in range(len(w) - 2))
 
 
 def test_scores_are_exact_beyond_64_bits(spark):

@@ -67,10 +67,9 @@ def test_rows_under_one_id_and_without_one(spark):
     assert relative_lz.remove_copied(got.selectExpr("doc_id", "kept text").limit(0)).count() == 0
 
 
-def test_slices_of_texts_do_not_change_the_blocks(monkeypatch):
+def test_slices_of_texts_do_not_change_the_windows(monkeypatch):
     texts = [t.encode() for _, t in made_rows() if t]
-    whole = relative_lz.Blocks(texts, WINDOW, 2).rows()
+    cover = lambda b: {(t, i) for t, first, last in zip(b.text, b.first, b.last) for i in range(first, last + 1)}
+    whole = cover(relative_lz.Blocks(texts, WINDOW, 2))
     monkeypatch.setattr(relative_lz, "_PLACE_BITS", 12)
-    parts = relative_lz.Blocks(texts, WINDOW, 2).rows()
-    cover = lambda rows: {(t, i) for t, _, _, a, b in zip(*rows) for i in range(a, b + 1)}
-    assert cover(whole) == cover(parts)
+    assert cover(relative_lz.Blocks(texts, WINDOW, 2)) == whole

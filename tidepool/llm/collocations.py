@@ -6,9 +6,10 @@ words of the next one, and a phrase belongs to the chunk it starts in: no phrase
 or counted twice.  The distinct chunks and how often each occurs form a dictionary, and
 phrases are counted inside it, weighted, however often a passage is repeated.
 
-A phrase can only be frequent if the shorter ones inside it are, so each length is counted
-after the one before, and phrases with a rare part are left out.  The frequent ones travel
-as a bitmap of fixed size, which lets some rare ones through but never stops a frequent one.
+Most phrases of several words are rare, and a phrase can only be frequent if the shorter ones
+inside it are.  So hashes of the phrases of each length are counted first, and only phrases
+whose parts are frequent by that count are counted as text.  The frequent hashes travel as a
+set of fixed size, which lets some rare phrases through but never stops a frequent one.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.hashed_words import Words, hash_set, in_set, mixed, text_slices
+from tidepool.llm.suffix_dedup import PrefixHashes
 from tidepool.session import written
 
 MAX_WORDS = 3
@@ -35,7 +36,6 @@ ABSORBED = 50
 TOP = 2000
 #: One word in so many starts a chunk.
 TRIGGER = 16
-BITMAP_BITS = 1 << 27
 _BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]")
 _FLUSH = 1 << 18
 
@@ -50,10 +50,29 @@ def parse(text: bytes, max_words: int = MAX_WORDS) -> Iterator[tuple[bytes, int]
                 yield b" ".join(words[start:end + max_words - 1]), end - start
 
 
-def phrases(chunk: str, own: int, width: int) -> Iterator[str]:
-    """The phrases of ``width`` words that start within a chunk's own words."""
-    words = chunk.split(" ")
-    return (" ".join(words[i:i + width]) for i in range(min(own, len(words) - width + 1)))
+class Phrases:
+    """The phrases of some chunks: where they start, and their hashes, by width."""
+
+    def __init__(self, chunks: list[bytes], own: np.ndarray) -> None:
+        self.words = Words(chunks)
+        self.own, self.sums = own, PrefixHashes(self.words.hashes)
+
+    def hashes(self, width: int) -> np.ndarray:
+        """Hashes of any ``width`` neighbouring words."""
+        n = max(len(self.words.hashes) - width + 1, 0)
+        return mixed(self.sums.of(slice(0, n), slice(width, width + n)))
+
+    def starts(self, width: int, frequent: dict[int, bytes]) -> np.ndarray:
+        """The first words of the chunks' own phrases, without those that have a rare part."""
+        text = self.words.text
+        n = max(len(text) - width + 1, 0)
+        good = (text[:n] == text[width - 1:]) & (np.arange(n) - self.words.first[text[:n]] < self.own[text[:n]])
+        if width in frequent:
+            good &= in_set(frequent[width], self.hashes(width))
+        if width - 1 in frequent:
+            part = in_set(frequent[width - 1], self.hashes(width - 1))
+            good &= part[:n] & part[1:n + 1]
+        return np.flatnonzero(good)
 
 
 def _counted(counts: Iterable[Counter], columns: list[str], last: pa.DataType) -> Iterator[pa.RecordBatch]:
@@ -80,42 +99,41 @@ def _chunk_rows(max_words: int):
     return lambda batches: _counted(counters(batches), ["lang", "chunk", "own", "n"], pa.int32())
 
 
-def _phrase_rows(width: int, frequent: Broadcast | None):
+def _phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Phrases]]:
+    for batch, chunks in text_slices(batches, "chunk"):
+        yield batch, Phrases(chunks, batch["own"].to_numpy())
+
+
+def _hash_rows(width: int, frequent: Broadcast):
+    """Hashes of phrases and how often they occur, summed over a slice of the chunks."""
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _phrases(batches):
+            starts = found.starts(width, frequent.value)
+            hashes, place = np.unique(found.hashes(width)[starts], return_inverse=True)
+            n = np.zeros(len(hashes), np.int64)
+            np.add.at(n, place, batch["n"].to_numpy()[found.words.text[starts]])
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    return rows
+
+
+def _phrase_rows(max_words: int, frequent: Broadcast):
     def counters(batches: Iterable[pa.RecordBatch]) -> Iterator[Counter]:
         held: Counter = Counter()
-        bits = frequent and frequent.value
-        for batch in batches:
-            for lang, chunk, own, n in zip(*(batch[c].to_pylist() for c in ("lang", "chunk", "own", "n"))):
-                if bits:
-                    parts = [has(bits, part) for part in phrases(chunk, own + 1, width - 1)]
-                    found = (phrase for phrase, a, b in zip(phrases(chunk, own, width), parts, parts[1:]) if a and b)
-                else:
-                    found = phrases(chunk, own, width)
-                for phrase in found:
-                    held[lang, phrase] += n
+        for batch, found in _phrases(batches):
+            langs, n, words = np.array(batch["lang"].to_pylist(), object), batch["n"].to_numpy(), found.words
+            for width in range(1, max_words + 1):
+                starts = found.starts(width, frequent.value)
+                text = words.text[starts]
+                for lang, start, end, times in zip(langs[text], words.starts[starts].tolist(), words.ends[starts + width - 1].tolist(), n[text].tolist()):
+                    held[lang, words.data[start:end], width] += times
             if len(held) >= _FLUSH:
                 yield held
                 held.clear()
         if held:
             yield held
 
-    return lambda batches: _counted(counters(batches), ["lang", "phrase", "n"], pa.string())
-
-
-def has(bits: bytes, phrase: str) -> bool:
-    """Whether a phrase may be in a bitmap."""
-    place = xxhash.xxh64_intdigest(phrase.encode(), 42) % BITMAP_BITS
-    return bool(bits[place >> 3] >> (place & 7) & 1)
-
-
-def bitmap(counts: DataFrame) -> bytes:
-    """The bitmap of the phrases in ``counts``; its size does not depend on theirs."""
-    place = F.xxhash64("phrase").bitwiseAND(BITMAP_BITS - 1)
-    words = (counts.select(F.shiftright(place, 6).alias("at"), F.expr(f"shiftleft(1L, int(xxhash64(phrase) & 63))").alias("bit"))
-             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
-    out = np.zeros(BITMAP_BITS // 64, "<i8")
-    out[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return out.tobytes()
+    return lambda batches: _counted(counters(batches), ["lang", "phrase", "width", "n"], pa.int32())
 
 
 def dictionary(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_words: int = MAX_WORDS) -> DataFrame:
@@ -127,13 +145,13 @@ def dictionary(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
 
 def frequent_phrases(chunks: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """Phrases of up to ``max_words`` words that occur ``min_count`` times: ``lang, phrase, width, f``."""
-    spark, levels, bits = chunks.sparkSession, [], None
-    for width in range(1, max_words + 1):
-        rows = chunks.mapInArrow(_phrase_rows(width, bits), "lang string, phrase string, n long")
-        levels.append(written(rows.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
-                              .select("lang", "phrase", F.lit(width).alias("width"), "f")))
-        bits = spark.sparkContext.broadcast(bitmap(levels[-1])) if width < max_words else None
-    return reduce(DataFrame.union, levels)
+    context = chunks.sparkSession.sparkContext
+    frequent: dict[int, bytes] = {}
+    for width in range(2, max_words):
+        hashes = chunks.mapInArrow(_hash_rows(width, context.broadcast(frequent)), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        frequent = frequent | {width: hash_set(hashes.where(F.col("n") >= min_count).select("hash"))}
+    rows = chunks.mapInArrow(_phrase_rows(max_words, context.broadcast(frequent)), "lang string, phrase string, width int, n long")
+    return written(rows.groupBy("lang", "phrase", "width").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count))
 
 
 def part(first: str, n: str) -> F.Column:

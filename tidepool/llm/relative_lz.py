@@ -13,8 +13,9 @@ wherever they stand, and documents meet in the index only where they share an an
 - Around the ends of a factor, blocks differ although single windows may be equal.  These
   are looked up one by one.
 
-Sums and minima per block are all that is gathered by key, so no frequent phrase and no
-group of copies has to fit into one task.
+Counts and minima per block are all that is gathered by key, so no frequent phrase and no
+group of copies has to fit into one task.  Blocks whose anchor no other document has are
+left out early, by a set of fixed size; where it fills up, more blocks travel, none is lost.
 """
 
 from __future__ import annotations
@@ -23,36 +24,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
+from tidepool.llm.hashed_words import Words, hash_set, in_set, mixed, text_slices
 from tidepool.llm.suffix_dedup import PrefixHashes, sliding_minimum
 from tidepool.session import written
 
 WINDOW = 13
-PHRASE = 4
-_CHUNK_BYTES = 1 << 21
+PHRASE = 6
 _PLACE_BITS = 22
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-_SPACES = np.zeros(256, bool)
-_SPACES[[9, 10, 11, 12, 13, 32]] = True
-
-
-def mixed(hashes: np.ndarray) -> np.ndarray:
-    """Hashes whose high and low bits all depend on every bit of the given ones."""
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX
-    return hashes ^ (hashes >> np.uint64(29))
-
-
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of some texts in order, and the place of its text among them."""
-    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    inside = ~_SPACES[data]
-    change = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = (np.r_[0, change] if inside[0] else change).reshape(-1, 2).T
-    text_ends = np.cumsum([len(text) + 1 for text in texts])
-    return mixed(PrefixHashes(data).of(starts, ends)), np.searchsorted(text_ends, starts, side="right")
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,76 +50,67 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Blocks:
-    """The blocks of some texts: first and last window, anchor and content, by text."""
+    """The blocks of some texts: text, first and last window, hashes of anchor and content."""
 
     def __init__(self, texts: list[bytes], window: int, phrase: int) -> None:
-        words, text = word_hashes(texts)
-        self.window, self.sums = window, PrefixHashes(words)
-        none = np.zeros(0, np.int64)
-        self.first = self.last = self.text = none
-        self.anchor = self.content = none.view(np.uint64)
-        if len(words) < window:
+        words = Words(texts)
+        self.window, self.sums, self.start = window, PrefixHashes(words.hashes), words.first
+        self.text = self.first = self.last = np.zeros(0, np.int64)
+        self.anchor = self.first.view(np.uint64)
+        n = len(words.hashes) - phrase + 1
+        if len(words.hashes) < window:
             return
-        n = len(words) - phrase + 1
         phrases = mixed(self.sums.of(slice(0, n), slice(phrase, phrase + n)))
         at = smallest(phrases, window - phrase + 1)
-        whole = text[:len(at)] == text[window - 1:]
-        new = np.r_[True, (at[1:] != at[:-1]) | (whole[1:] != whole[:-1])]
-        first = np.flatnonzero(new)
+        whole = words.text[:len(at)] == words.text[window - 1:]
+        first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (whole[1:] != whole[:-1])])
         last = np.r_[first[1:] - 1, len(at) - 1]
-        first, last = first[whole[first]], last[whole[first]]
-        self.first, self.last, self.text = first, last, text[first]
-        self.anchor, self.content = phrases[at[first]], self.hashes(first, last)
-        self.offset = np.searchsorted(text, np.arange(len(texts)))
-
-    def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Content hashes of the words from the first window to the end of the last."""
-        return mixed(self.sums.of(first, last + self.window))
-
-    def rows(self) -> tuple[np.ndarray, ...]:
-        """Text, anchor, content, first and last window of each block; windows count from the text's start."""
-        start = self.offset[self.text] if len(self.text) else self.text
-        return self.text, self.anchor, self.content, self.first - start, self.last - start
-
-    def single(self, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The same for every single window of the wanted blocks."""
-        sizes = (self.last - self.first + 1)[wanted]
-        block = np.repeat(np.flatnonzero(wanted), sizes)
+        self.first, self.last = first[whole[first]], last[whole[first]]
+        self.text, self.anchor = words.text[self.first], phrases[at[self.first]]
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Forget all blocks but the ``wanted`` ones."""
+        self.text, self.first, self.last, self.anchor = (c[wanted] for c in (self.text, self.first, self.last, self.anchor))
+
+    def content(self) -> np.ndarray:
+        """Hashes of the words of each block, from its first window to the end of its last."""
+        return mixed(self.sums.of(self.first, self.last + self.window))
+
+    def single(self) -> None:
+        """Part all blocks into single windows."""
+        sizes = self.last - self.first + 1
+        block = np.repeat(np.arange(len(sizes)), sizes)
         at = self.first[block] + np.arange(len(block)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        start = self.offset[self.text[block]] if len(block) else at
-        return self.text[block], self.anchor[block], self.hashes(at, at), at - start, at - start
-
-
-def _small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Rows with their texts as bytes, a few megabytes of text at once; a longer text stands alone."""
-    for batch in batches:
-        start, size, texts = 0, 0, []
-        for i, value in enumerate(batch["text"]):
-            raw = value.as_buffer().to_pybytes() if value.is_valid else b""
-            if texts and size + len(raw) > _CHUNK_BYTES:
-                yield batch[start:i], texts
-                start, size, texts = i, 0, []
-            texts.append(raw)
-            size += len(raw)
-        if texts:
-            yield batch[start:], texts
-
-
-def _block_rows(window: int, phrase: int, single: bool = False):
-    """Rows of all blocks, or of the single windows in the blocks whose first one is ``wanted``."""
+        self.text, self.anchor, self.first, self.last = self.text[block], self.anchor[block], at, at
+
+
+def _anchor_rows(window: int, phrase: int):
+    """The anchors of every text, each once."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in _small_slices(batches):
+        for _, texts in text_slices(batches):
             blocks = Blocks(texts, window, phrase)
-            found = blocks.rows()
-            if single:
-                wanted = batch["wanted"]
-                places = wanted.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                owner = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy(zero_copy_only=False))
-                found = blocks.single(np.isin(found[0] << 40 | found[3], owner << 40 | places))
-            text, anchor, content, first, last = found
-            yield pa.record_batch([batch["id"].take(pa.array(text)), batch["version"].take(pa.array(text)), pa.array(anchor.view(np.int64)),
-                                   pa.array(content.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                                  ["id", "version", "anchor", "content", "first", "last"])
+            order = np.lexsort((blocks.anchor, blocks.text))
+            text, anchor = blocks.text[order], blocks.anchor[order]
+            new = np.r_[True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])][:len(text)]
+            yield pa.record_batch([pa.array(anchor[new].view(np.int64))], ["anchor"])
+
+    return rows
+
+
+def _block_rows(window: int, phrase: int, shared: Broadcast, edges: Broadcast | None = None):
+    """The blocks of every text whose anchor is in a set, or the single windows of its ``edges``."""
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches):
+            blocks = Blocks(texts, window, phrase)
+            blocks.keep(in_set(shared.value, blocks.anchor))
+            if edges:
+                owner = batch["key"].to_numpy().view(np.uint64)[blocks.text]
+                blocks.keep(in_set(edges.value, owner ^ blocks.content()))
+                blocks.single()
+            start, text = blocks.start[blocks.text], pa.array(blocks.text)
+            yield pa.record_batch([batch["id"].take(text), batch["key"].take(text), pa.array(blocks.anchor.view(np.int64)), pa.array(blocks.content().view(np.int64)),
+                                   pa.array((blocks.first - start).astype(np.int32)), pa.array((blocks.last - start).astype(np.int32))],
+                                  ["id", "key", "anchor", "content", "first", "last"])
 
     return rows
 
@@ -150,29 +124,23 @@ def _copied(blocks: DataFrame) -> DataFrame:
 def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
     """Blocks and windows that occur in a document with a smaller id as well.
 
-    One row each: ``id``, ``version`` (tells texts under one id apart), ``first`` and ``last``
-    window, and ``source``, the ``id`` and ``first`` window of the smallest document that has them.
+    One row each: ``id``, ``key`` (a hash of id and text), ``first`` and ``last`` window, and
+    ``source``, the ``id`` and ``first`` window of the smallest document that has them.
     """
-    texts = _texts(docs, id_col, text_col)
-    id_type = texts.schema["id"].dataType.simpleString()
-    columns = f"id {id_type}, version int, anchor long, content long, first int, last int"
-    blocks = written(texts.mapInArrow(_block_rows(window, phrase), columns))
-    shared = (blocks.groupBy("anchor").agg(F.min("id").alias("_low"), F.max("id").alias("_high"))
-              .where("_low < _high").select("anchor"))
-    placed = written(_copied(written(blocks.join(shared, "anchor"))))
-    # A block that no smaller document has may still hold windows that one has.
-    mixed_anchors = (placed.groupBy("anchor").agg(F.min("content").alias("_low"), F.max("content").alias("_high"))
-                     .where("_low < _high").select("anchor"))
-    edges = (placed.where(F.col("source.id") == F.col("id"))
-             .join(mixed_anchors, "anchor")
-             .groupBy("id", "version").agg(F.collect_list("first").alias("wanted")))
-    windows = written(texts.join(edges, ["id", "version"]).mapInArrow(_block_rows(window, phrase, single=True), columns))
-    found = placed.select("id", "version", "first", "last", "source")
-    return found.union(_copied(windows).select(found.columns)).where("source.id < id")
+    context, texts = docs.sparkSession.sparkContext, _texts(docs, id_col, text_col).where("id is not null")
+    columns = f"id {texts.schema['id'].dataType.simpleString()}, key long, anchor long, content long, first int, last int"
+    anchors = texts.mapInArrow(_anchor_rows(window, phrase), "anchor long").groupBy("anchor").count()
+    shared = context.broadcast(hash_set(anchors.where("count > 1").select("anchor")))
+    placed = written(_copied(written(texts.mapInArrow(_block_rows(window, phrase, shared), columns))))
+    # A block that no smaller document has may still hold windows that one has, if blocks around its anchor differ.
+    differing = placed.groupBy("anchor").agg(F.min("content").alias("_low"), F.max("content").alias("_high")).where("_low < _high")
+    edges = placed.where("source.id = id").join(differing, "anchor", "left_semi").select(F.col("key").bitwiseXOR(F.col("content")))
+    windows = written(texts.mapInArrow(_block_rows(window, phrase, shared, context.broadcast(hash_set(edges))), columns))
+    return placed.union(_copied(windows).select(placed.columns)).where("source.id < id").select("id", "key", "first", "last", "source")
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text")).where("id is not null")
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
 
 
 def factors(copied: list[dict], window: int) -> list[tuple[int, int, object, int]]:
@@ -230,7 +198,7 @@ def remove_copied(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     one document and don't take words from each other.  Rows without an id keep all words.
     """
     found = written(copies(docs, id_col, text_col, window, phrase)
-                    .groupBy("id", "version").agg(F.collect_list(F.struct("first", "last", "source")).alias("copied")))
-    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
-    cut = rows.join(found, ["id", "version"], "left")
-    return cut.select(F.col("id").alias(id_col), _parsed(window, rows.schema["id"].dataType)("text", "copied").alias("cut")).select(id_col, "cut.*")
+                    .groupBy("id", "key").agg(F.collect_list(F.struct("first", "last", "source")).alias("copied")))
+    texts = _texts(docs, id_col, text_col)
+    cut = texts.join(found, ["id", "key"], "left")
+    return cut.select(F.col("id").alias(id_col), _parsed(window, texts.schema["id"].dataType)("text", "copied").alias("cut")).select(id_col, "cut.*")
