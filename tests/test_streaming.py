@@ -253,7 +253,8 @@ def test_full_sync_keeps_the_newest_live_state_after_every_batch(spark):
                      subject="people-value").awaitTermination()
     got = {r.visitor_key: (r.src_offset, r.src_partition) for r in spark.table("people").collect()}
     assert got == {**want, "new": (500, 0)}
-    for t in ("people", "people_state", "people_dead"):
+    spark.sql("DROP VIEW people")
+    for t in ("people_changes", "people_dead"):
         spark.sql(f"DROP TABLE {t}")
 
 
@@ -294,7 +295,8 @@ def test_announced_files_later_file_wins_across_batches(spark):
     assert dead == [(1, "not_json"), (4, "missing_file")]
     files_read = [r.file_path.rsplit("/", 1)[-1] for r in spark.table("latest_files").collect()]
     assert sorted(files_read) == ["a.parquet", "b.parquet", "c.parquet"]
-    for t in ("latest", "latest_dead", "latest_files"):
+    spark.sql("DROP VIEW latest")
+    for t in ("latest_records", "latest_dead", "latest_files"):
         spark.sql(f"DROP TABLE {t}")
 
 

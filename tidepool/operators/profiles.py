@@ -38,6 +38,17 @@ def sync_state(changes: DataFrame) -> DataFrame:
                     F.col("offset").alias("src_offset")))
 
 
+def latest_export(records: DataFrame, before) -> DataFrame:
+    """Per visitor, the record of the latest export file before a moment, to start a sync from.
+
+    Records of one file are told apart by their values, so repeats don't matter.
+    """
+    fields = ("lifetime_value", "country", "segment", "opt_out")
+    latest = F.max(F.struct("snapshot_at", "file_path", *fields)).alias("r")
+    return (records.where(F.col("snapshot_at") < F.lit(before)).groupBy(F.col("visitor_id").alias("visitor_key")).agg(latest)
+            .select("visitor_key", F.col("visitor_key").alias("visitor_id"), *[f"r.{f}" for f in fields]))
+
+
 def state_as_of(changes: DataFrame, as_of) -> DataFrame:
     """The synced table as it stood at ``as_of``: changes with message time at or before it."""
     return sync_state(changes.where(F.col("msg_time") <= F.lit(as_of)))

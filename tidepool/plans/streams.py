@@ -9,15 +9,20 @@ directory and a processing-time trigger the same jobs run until stopped.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import messages
+from tidepool.operators import messages, profiles
 from tidepool.operators.hit_log import INDEX_FIELDS
 from tidepool.session import is_directory, run_folder, table
 from tidepool.sources.topics import ANY_AGE, ENVELOPE
 from tidepool.streaming import jobs
+from tidepool.streaming.sync import full_sync_stream
+
+#: When the profile table changes over from export files to the topic.
+SYNC_START = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 HIT_COLUMNS = ("topic", "partition", "offset", "schema_id", "hit_id", "visitor_id", "server_time",
                "event_type", "page_url", "page_title", "referrer", "duration_ms", "revenue", "tags",
@@ -181,12 +186,24 @@ def micro_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_full_sync_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the profile topic into a table kept equal to the newest live state per visitor."""
-    from tidepool.streaming.sync import full_sync_stream
+    return _synced_profiles(spark, folder, table_stream(spark, folder, "profile_messages"))
+
 
-    root = run_folder(spark, "profile_full_sync")
+def profile_bootstrap_sync(spark: SparkSession, folder: str, start: datetime = SYNC_START) -> DataFrame:
+    """Fill the profile table from the export files before ``start``, then apply the topic from there on.
+
+    ``source`` tells which of the two a row comes from.
+    """
+    seed = profiles.latest_export(table(spark, folder, "profile_files"), start)
+    changes = table_stream(spark, folder, "profile_messages").where(F.col("timestamp") >= F.lit(start))
+    synced = _synced_profiles(spark, folder, changes, seed=seed)
+    return synced.select("visitor_key", "country", "segment", "opt_out", "lifetime_value",
+                         F.when(F.col("src_offset") < 0, "file").otherwise("topic").alias("source"))
+
+
+def _synced_profiles(spark: SparkSession, folder: str, changes: DataFrame, **kw) -> DataFrame:
+    root = run_folder(spark, "profile_sync")
     live, dead = new_table_name("profiles"), new_table_name("profile_dead_letters")
-    q = full_sync_stream(spark, table_stream(spark, folder, "profile_messages"),
-                         table(spark, folder, "avro_schemas"), live, dead,
-                         checkpoint=f"{root}/checkpoint", table_root=f"{root}/tables")
-    q.awaitTermination()
+    full_sync_stream(spark, changes, table(spark, folder, "avro_schemas"), live, dead, checkpoint=f"{root}/checkpoint",
+                     table_root=f"{root}/tables", **kw).awaitTermination()
     return read_back(spark, live)
