@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.utc import utc_date
 from tidepool.operators import messages, profiles
 from tidepool.operators.hit_log import INDEX_FIELDS
 from tidepool.session import is_directory, run_folder, table
@@ -77,6 +78,15 @@ def avro_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, names["target"]).select(*HIT_COLUMNS)
 
 
+def partitioned_hit_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the web-hits topic into a table partitioned by the day of each hit; one row per day."""
+    root = run_folder(spark, "partitioned_hit_ingest")
+    names = ingest_hits(spark, table_stream(spark, folder, "hit_messages"), table(spark, folder, "avro_schemas"), root,
+                        partition_by={"day": utc_date("server_time")})
+    return (read_back(spark, names["target"]).groupBy("day")
+            .agg(F.count(F.lit(1)).alias("n_hits"), F.min("server_time").alias("first_time"), F.max("server_time").alias("last_time")))
+
+
 def offset_range_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of the hit ingest run over the whole archive as one batch."""
     root = run_folder(spark, "offset_range_commit")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +21,7 @@ from tidepool.operators import decode, messages
 from tidepool.operators.hit_log import documents
 from tidepool.sources.topics import ANY_AGE, ENVELOPE, POSITION, distinct_messages, from_offsets
 from tidepool.streaming.sinks import AuditedAppend, DocumentWriter
-from tidepool.streaming.tables import create_table, sample_schema, table_from_avro_schema
+from tidepool.streaming.tables import create_table, sample_schema
 
 DEAD_LETTER_SCHEMA = T.StructType(list(ENVELOPE.fields) + [T.StructField("error", T.StringType())])
 
@@ -40,7 +40,7 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
                        trigger: dict | None = None, provider: str = "parquet",
                        table_root: str | None = None,
                        after_write: Callable[[int], None] | None = None,
-                       dedupe: bool = True) -> StreamingQuery:
+                       dedupe: bool = True, partition_by: dict[str, Column] | None = None) -> StreamingQuery:
     """Decode registry-framed Avro messages and append them to ``target`` exactly once.
 
     The target is created from the subject's reader schema (position and schema_id
@@ -50,23 +50,30 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
     repeated copies of a position within a batch, as an archive of a topic can hold;
     a Kafka source never repeats a position in a batch, so pass False there to save the
     shuffle.
+
+    ``partition_by`` names further columns, derived from the others, that partition the
+    target: ``{"day": utc_date("server_time")}`` puts each hit into the day it happened,
+    however late it arrives.
     """
     schemas = decode.subject_schemas(registry, subject)
     reader = decode.default_reader(schemas)
     position = T.StructType([ENVELOPE["topic"], ENVELOPE["partition"], ENVELOPE["offset"],
                              T.StructField("schema_id", T.IntegerType())])
-    table_from_avro_schema(spark, target, reader, extra=position, provider=provider,
-                           location=_at(table_root, target))
+    derived = {name: column.alias(name) for name, column in (partition_by or {}).items()}
+    record = avro.record_struct(avro.parse_schema(reader))
+    columns = spark.createDataFrame([], T.StructType([*position.fields, *record.fields])).select("*", *derived.values())
+    create_table(spark, target, columns.schema, provider=provider, location=_at(table_root, target), partition_by=tuple(derived))
     create_table(spark, dead_letters, DEAD_LETTER_SCHEMA, provider=provider,
                  location=_at(table_root, dead_letters))
-    fields = avro.record_struct(avro.parse_schema(reader)).names
 
     def prepare(batch: DataFrame) -> DataFrame:
         rows = distinct_messages(batch, *ENVELOPE.names) if dedupe else batch.select(*ENVELOPE.names)
         return decode.decode_framed(rows, schemas, reader, keep_value="errors")
 
     def good(decoded: DataFrame) -> DataFrame:
-        return messages.good_rows(decoded).select(*POSITION, "schema_id", *fields)
+        rows = messages.good_rows(decoded).select(*POSITION, "schema_id", *record.names)
+        # One write task per partition, or several for a large one, keeps the files few.
+        return rows.select("*", *derived.values()).hint("rebalance", *derived) if derived else rows
 
     def bad(decoded: DataFrame) -> DataFrame:
         return (decoded.where(F.col("error").isNotNull())

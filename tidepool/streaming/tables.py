@@ -41,6 +41,14 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType | None = N
     return True
 
 
+def add_missing_columns(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Add the columns of ``schema`` that the table lacks; its rows have nulls there."""
+    held = {c.lower() for c in spark.table(name).columns}
+    new = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in held)
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({new})")
+
+
 def table_from_avro_schema(spark: SparkSession, name: str, schema_json: str,
                            extra: T.StructType | None = None, **kw) -> bool:
     """Create a table whose columns follow an Avro record schema (plus ``extra`` columns first)."""
