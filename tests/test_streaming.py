@@ -380,3 +380,44 @@ def test_landing_files_of_any_age_are_read(spark):
     spark.catalog.refreshTable("ages")
     assert sorted(int(r.a) for r in spark.table("ages").collect()) == [0, 400]
     spark.sql("DROP TABLE ages")
+
+
+def test_landing_files_that_spark_skips_are_reported(spark):
+    root = fresh("skipped")
+    os.makedirs(f"{root}/in/day/.part")
+    for name in ("a.csv", "_b.csv", "day/.c.csv", "day/d.csv"):
+        with open(f"{root}/in/{name}", "w") as fh:
+            fh.write(f"a\n{name}\n")
+    for _ in range(2):
+        jobs.ingest_landing_csv(spark, f"{root}/in", f"{root}/in/a.csv", "seen", f"{root}/ck", {"availableNow": True},
+                                table_root=f"{root}/tables").awaitTermination()
+    spark.catalog.refreshTable("seen")
+    assert sorted(r.a for r in spark.table("seen").collect()) == ["a.csv", "day/d.csv"]
+    skipped = sorted(r.file_path.rsplit("/in/", 1)[1] for r in spark.table("seen_skipped").collect())
+    assert skipped == ["_b.csv", "day/.c.csv", "day/.part"]
+
+
+def test_no_announced_path_stops_the_ingest(spark):
+    from pyspark.sql import types as T
+
+    from tidepool.streaming.files import append_announced_files, ingest_announced_files
+
+    root = fresh("odd-paths")
+    schema = T.StructType([T.StructField("visitor_id", T.StringType()), T.StructField("v", T.LongType())])
+    os.makedirs(f"{root}/files")
+    for name, rows, columns in (("a[1].parquet", [("x", 1)], "visitor_id string, v long"), ("b%41 +c.parquet", [(2, "y")], "v long, visitor_id string"),
+                                ("typed.parquet", [("z", "3")], "visitor_id string, v string"), ("less.parquet", [("w",)], "Visitor_ID string")):
+        spark.createDataFrame(rows, columns).toPandas().to_parquet(f"{root}/files/{name}")
+    with open(f"{root}/files/text.parquet", "w") as fh:
+        fh.write("made-up text, not Parquet")
+    paths = ["foo://x/y.parquet", "a:b c", *[f"{root}/files/{n}" for n in ("a[1].parquet", "text.parquet", "b%41 +c.parquet", "typed.parquet", "typed.parquet", "less.parquet", "no.parquet")]]
+    rows = [(b"k", json.dumps({"body": {"name": path}}).encode(), "notices", 0, i, None, 0) for i, path in enumerate(paths)]
+    topic_drop(spark, f"{root}/topic", "drop=0", rows)
+    errors = {0: "bad_path", 1: "bad_path", 3: "not_parquet", 5: "other_schema", 8: "missing_file"}
+    for name, run in (("odd_latest", ingest_announced_files), ("odd_all", append_announced_files)):
+        for _ in range(2):
+            run(spark, read_archive_stream(spark, f"{root}/topic", 1), name, f"{name}_dead", schema, f"{root}/{name}", f"{root}/tables").awaitTermination()
+        got = {(r.file_path.rsplit("/", 1)[1], r.visitor_id, r.v) for r in spark.table(name).collect()}
+        assert got == {("a[1].parquet", "x", 1), ("b%41 +c.parquet", "y", 2), ("less.parquet", "w", None)}
+        assert {r.offset: r.error for r in spark.table(f"{name}_dead").collect()} == errors
+    assert spark.table("odd_all").count() == 3 and spark.table("odd_all_schemas").count() == 4

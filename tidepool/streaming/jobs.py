@@ -106,6 +106,21 @@ def preview_bare_avro(stream: DataFrame, writer_json: str, checkpoint: str, mode
     return _start(writer, trigger)
 
 
+def report_skipped_files(spark: SparkSession, landing_dir: str, report: str, table_root: str | None = None, depth: int = 6) -> None:
+    """Append to ``report`` the landing files that Spark never reads, each once.
+
+    Spark takes files and folders whose names start with ``_`` or ``.`` for unfinished writes.
+    """
+    create_table(spark, report, spark.createDataFrame([], "file_path string, reason string").schema, location=_at(table_root, report))
+    path, conf = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+    files = path(landing_dir).getFileSystem(conf)
+    found = [s.getPath().toString() for level in range(depth) for s in files.globStatus(path(f"{landing_dir}/{'*/' * level}[_.]*")) or []]
+    rows = spark.createDataFrame([(name, "hidden_name") for name in found], "file_path string, reason string")
+    spark.catalog.refreshTable(report)
+    rows.join(spark.table(report).select("file_path"), "file_path", "left_anti").write.insertInto(report)
+    spark.catalog.refreshTable(report)
+
+
 def ingest_landing_csv(spark: SparkSession, landing_dir: str, sample_path: str, target: str,
                        checkpoint: str, trigger: dict | None = None, provider: str = "parquet",
                        table_root: str | None = None,
@@ -119,8 +134,9 @@ def ingest_landing_csv(spark: SparkSession, landing_dir: str, sample_path: str,
     double-quote quoting with doubled quotes, quoted line breaks kept, LF or CR LF, a
     leading byte-order mark dropped; an empty unquoted field is null and every other field
     is kept exactly.  The checkpoint records ingested files, so a restart reads only new
-    ones.
+    ones.  Every start reports the files that are never read in ``<target>_skipped``.
     """
+    report_skipped_files(spark, landing_dir, f"{target}_skipped", table_root)
     schema = sample_schema(spark, sample_path)
     create_table(spark, target, schema, provider=provider, location=_at(table_root, target))
     reader = (spark.readStream.schema(schema).format(file_format)
