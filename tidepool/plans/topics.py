@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tidepool.operators import messages, topic_audit, tracker
 from tidepool.operators.notices import parse_notices
 from tidepool.operators.sessions import session_fields, session_summary
-from tidepool.session import table
+from tidepool.session import run_folder, table
 from tidepool.sources import topics
+from tidepool.streaming.tables import create_table
 
 HIT_TOPIC = "web-hits"
 
@@ -57,11 +58,16 @@ def extract_file_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Unreadable hit, profile and tracker messages with their envelope and reason."""
-    return messages.dead_letters(_topic(spark, folder, "hit_messages"),
-                                 _topic(spark, folder, "profile_messages"),
-                                 _topic(spark, folder, "track_messages"),
-                                 table(spark, folder, "avro_schemas"))
+    """Append unreadable hit, profile and tracker messages, with their envelope and reason, to a table."""
+    letters = messages.dead_letters(_topic(spark, folder, "hit_messages"),
+                                    _topic(spark, folder, "profile_messages"),
+                                    _topic(spark, folder, "track_messages"),
+                                    table(spark, folder, "avro_schemas"))
+    root = run_folder(spark, "dead_letters")
+    name = f"dead_letters_{root.rpartition('-')[2]}"
+    create_table(spark, name, letters.schema, location=f"{root}/table")
+    letters.write.insertInto(name)
+    return spark.table(name)
 
 
 def dead_letter_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
