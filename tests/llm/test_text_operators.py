@@ -56,6 +56,16 @@ def test_copies_keep_their_lines(spark):
     assert got[7] == "no notice 7\nown 7\nmore 7"
 
 
+def test_a_short_frame_around_a_long_text_goes(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(80))
+    rows = [(i, f"home\nabout\ncontact\n{own(i)}", "a") for i in range(200)] + [(999, None, "a")]
+    df = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 as _keys", "2 as _kept", "3 as lines", "4 as n_lines")
+    got = line_dedup.drop_boilerplate(df, "source")
+    assert got.columns == [*df.columns, "n_dropped"]
+    assert {r.doc_id: r.text for r in got.collect()} == {i: own(i) for i in range(200)} | {999: None}
+    assert [tuple(r)[3:] for r in got.where("doc_id = 3").collect()] == [(1, 2, 3, 4, 3)]
+
+
 def test_mix_meets_its_targets(spark):
     rnd = random.Random(2)
     rows = [(i, "w " * rnd.randint(0, 40), rnd.choice(["a", "a", "a", "b", "c", "", None])) for i in range(900)] + [(None, "w", "a")]
@@ -113,6 +123,10 @@ def test_url_rules_and_templates(spark):
     learned = url_filters.judge(spark.createDataFrame(many, "page_id long, url string")).where("rule is null")
     assert {r.verdict for r in learned.collect()} == {"block"}
     assert url_filters.judge(df.limit(0)).count() == 0
+    # Where all labelled urls are bad, templates without any are no worse for it.
+    bare = [(i, f"https://a.net/es/{i}") for i in range(50)] + [(i, f"https://b.org/shop/{i}") for i in range(100, 150)]
+    verdicts = url_filters.judge(spark.createDataFrame(bare, "page_id long, url string"))
+    assert {r.host: r.verdict for r in verdicts.collect()} == {"a.net": "block", "b.org": "allow"}
 
 
 def test_url_verdicts_do_not_depend_on_the_number_of_pages(spark):
@@ -136,3 +150,13 @@ def test_co_training_separates_held_out_documents(spark):
     assert np.mean([r.kept == bool(r.doc_id % 2) for r in held_out]) > 0.98
     assert scored.count() == len(rows)
     assert {r.score for r in co_training.score_documents(df, labels.limit(0), metadata=("source",)).collect()} == {0.5}
+    assert co_training.score_documents(df.limit(0), labels, metadata=("source",)).count() == 0
+
+
+def test_few_labels_suffice_and_all_documents_teach(spark):
+    # Made-up texts: every fifth label is good, as a plain hold-out of every fifth one would miss.
+    text = lambda i: ("good words here " if i % 5 == 0 else "##|$ #$#| ") * 10 + str(i)
+    df = spark.createDataFrame([(i, text(i), "good" if i % 5 == 0 else "bad") for i in range(400)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(60)], "doc_id long, quality int")
+    scored = co_training.score_documents(df, labels, metadata=("source",), sample=50)
+    assert np.mean([r.kept == (r.doc_id % 5 == 0) for r in scored.collect()]) > 0.98

@@ -5,13 +5,15 @@ them labels the unlabelled documents it is sure about for the other one.  At the
 are calibrated and weighed on labelled documents that neither was trained on, so a view
 that says nothing about quality gets no weight.
 
-Training uses a bounded sample, scoring is one pass over all documents.
+Both views of every document are computed once.  In each round all unlabelled documents are
+scored; training reads a bounded sample of the labelled ones and of those that a view is sure of.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -21,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
-#: Documents that training reads: so many labelled and so many unlabelled ones.
+from tidepool.session import written
+
+#: Documents that a view is trained on: so many labelled ones, and so many that the other view labelled.
 SAMPLE = 10_000
 ROUNDS = 3
 SURE = 0.98
@@ -94,27 +98,27 @@ class Model:
         return probability(np.c_[scores, linear(np.clip(scores, -30, 30), self.combined)])
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> Model:
-    """Train on two views of the same documents; a label is 0, 1 or NaN where there is none.
+#: Labels documents by one view, and returns the other view and the labels of those it is sure about.
+Teacher = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
-    Every fifth labelled document is held back for calibration.  Without documents of both
-    classes in either part, every document is as likely good as not.
+def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, teach: Teacher, rounds: int = ROUNDS) -> Model:
+    """Train on two views of labelled documents, and on what each view teaches the other.
+
+    Every fifth document of each class is held back for calibration.  Without documents of
+    both classes in either part, every document is as likely good as not.
     """
-    labelled = np.flatnonzero(~np.isnan(labels))
-    held, known = labelled[::5], np.setdiff1d(labelled, labelled[::5])
-    if len(set(labels[held])) < 2 or len(set(labels[known])) < 2:
+    classes = [np.flatnonzero(labels == c) for c in (0, 1)]
+    if min(map(len, classes)) < 2:
         return Model(tuple(np.zeros(v.shape[1] + 1) for v in views), np.zeros(3))
-    free = np.flatnonzero(np.isnan(labels))
-    taught = [np.full(len(labels), np.nan) for _ in views]
-    for own in taught:
-        own[known] = labels[known]
+    held = np.concatenate([c[::5] for c in classes])
+    known = np.setdiff1d(np.arange(len(labels)), held)
+    taught = [(v[:0], labels[:0]) for v in views]
+    train = lambda: [logistic(np.r_[v[known], more], np.r_[labels[known], guessed]) for v, (more, guessed) in zip(views, taught)]
     for _ in range(rounds):
-        models = [logistic(v[~np.isnan(y)], y[~np.isnan(y)]) for v, y in zip(views, taught)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = probability(linear(views[teacher][free], models[teacher]))
-            certain = (p >= sure) | (p <= 1 - sure)
-            taught[pupil][free[certain]] = p[certain] > 0.5
-    models = [logistic(v[~np.isnan(y)], y[~np.isnan(y)]) for v, y in zip(views, taught)]
+        models = train()
+        taught = [teach(1, models[1]), teach(0, models[0])]
+    models = train()
     scores = np.clip(np.c_[linear(views[0][held], models[0]), linear(views[1][held], models[1])], -30, 30)
     return Model((models[0], models[1]), logistic(scores, labels[held]))
 
@@ -125,44 +129,59 @@ def text_features(texts: pa.Array) -> pa.Array:
     return pa.array([text_view(t.as_py()) for t in texts], pa.list_(pa.float32()))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, metadata: list[str],
-                  label_col: str, sample: int) -> list:
-    """Text view, metadata and label of a bounded sample, chosen by a hash of the ids."""
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_label"))
-    by_hash = F.xxhash64("_id"), F.col("_id")
-    ids = docs.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
-    some = ids.join(known, "_id").orderBy(*by_hash).limit(sample)
-    others = (ids.join(known, "_id", "left_anti").orderBy(*by_hash).limit(sample)
-              .withColumn("_label", F.lit(None).cast(labels.schema[label_col].dataType)))
-    chosen = F.broadcast(some.union(others))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.struct(*metadata).alias("_metadata"))
-    return (rows.join(chosen, "_id").withColumn("_text", text_features("_text"))
-            .dropDuplicates(["_id"]).orderBy("_id").collect())
+@F.arrow_udf(ArrayType(FloatType()))
+def metadata_features(described: pa.Array) -> pa.Array:
+    """The metadata view of each document."""
+    return pa.array([metadata_view(tuple(m.as_py().values())) for m in described], pa.list_(pa.float32()))
+
+
+def matrix(rows: pa.Array) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).astype(float) if len(rows) else np.zeros((0, 1))
+
+
+VIEWS = ("text_view", "metadata_view")
+
+
+def with_views(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, metadata: list[str], label_col: str) -> DataFrame:
+    """Both views of every document, with its ``id`` and ``label``."""
+    known = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+             .agg(F.max(label_col).cast("double").alias("label")))
+    views = docs.select(F.col(id_col).alias("id"), text_features(text_col).alias(VIEWS[0]), metadata_features(F.struct(*metadata)).alias(VIEWS[1]))
+    return written(views.join(known, "id", "left"))
+
+
+def _sample(rows: DataFrame, size: int) -> pa.Table:
+    """At most ``size`` rows, chosen by a hash of their ids."""
+    return rows.orderBy(F.xxhash64("id"), "id").limit(size).drop("id").toArrow().combine_chunks()
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     metadata: tuple[str, ...] = ("lang", "source", "n_chars"), label_col: str = "quality",
-                    sample: int = SAMPLE, keep: float = KEEP) -> DataFrame:
+                    sample: int = SAMPLE, keep: float = KEEP, sure: float = SURE) -> DataFrame:
     """One row per document: id, ``text_score``, ``metadata_score``, ``score`` and ``kept``.
 
     Scores are probabilities of good quality; documents of at least ``keep`` are kept.  Null
     and empty texts are scored like any other, repeated rows each.  ``labels`` holds 0 or 1
     for some ids; of several labels of an id the highest counts.
     """
-    rows = training_rows(docs, labels, id_col, text_col, list(metadata), label_col, sample)
-    views = (np.array([r["_text"] for r in rows], float).reshape(len(rows), -1),
-             np.array([metadata_view(tuple(r["_metadata"])) for r in rows], float).reshape(len(rows), -1))
-    if not rows:
-        views = np.zeros((0, len(text_view(None)))), np.zeros((0, _BUCKETS + len(metadata)))
-    model = co_train(views, np.array([np.nan if r["_label"] is None else r["_label"] for r in rows], float))
-
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def scores(texts: pa.Array, described: pa.Array) -> pa.Array:
-        text = np.array([text_view(t.as_py()) for t in texts]).reshape(len(texts), -1)
-        other = np.array([metadata_view(tuple(m.as_py().values())) for m in described]).reshape(len(texts), -1)
-        return pa.array(list(model.score(text, other)), pa.list_(pa.float64()))
-
+    rows = with_views(docs, labels, id_col, text_col, list(metadata), label_col)
+    free = rows.where("label is null and id is not null")
+
+    def teach(teacher: int, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        probably_good = F.arrow_udf(lambda view: pa.array(probability(linear(matrix(view), model))), DoubleType())
+        scored = free.select("id", VIEWS[1 - teacher], probably_good(VIEWS[teacher]).alias("p"))
+        certain = _sample(scored.where((F.col("p") >= sure) | (F.col("p") <= 1 - sure)), sample)
+        if not len(certain):
+            return np.zeros((0, sizes[1 - teacher])), np.zeros(0)
+        return matrix(certain[VIEWS[1 - teacher]].combine_chunks()), (certain["p"].to_numpy() > 0.5).astype(float)
+
+    known = _sample(rows.where("label is not null").select("id", *VIEWS, "label"), sample)
+    sizes = len(text_view(None)), _BUCKETS + len(metadata)
+    views = tuple(matrix(known[name].combine_chunks()) if len(known) else np.zeros((0, size)) for name, size in zip(VIEWS, sizes))
+    model = co_train(views, known["label"].to_numpy().astype(float), teach)
     names = ("text_score", "metadata_score", "score")
-    scored = docs.select(F.col(id_col), scores(F.col(text_col), F.struct(*metadata)).alias("_scores"))
+    scores = F.arrow_udf(lambda text, other: pa.array(list(model.score(matrix(text), matrix(other))), pa.list_(pa.float64())), ArrayType(DoubleType()))
+    scored = rows.select(F.col("id").alias(id_col), scores(*VIEWS).alias("_scores"))
     return scored.select(id_col, *[F.col("_scores")[i].alias(name) for i, name in enumerate(names)],
                          (F.col("_scores")[2] >= keep).alias("kept"))

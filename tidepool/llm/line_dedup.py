@@ -3,7 +3,7 @@
 Navigation, notices and footers recur on the pages of one site, but not elsewhere.  For
 each site, the pages holding a line are divided by the pages of the site; lines above a
 ratio are boilerplate there and go from its pages.  Copies of a page count once, and a page
-that would lose most of its lines is a variant of others rather than framed by boilerplate:
+that would lose most of its text is a variant of others rather than framed by boilerplate:
 it stays whole, for near-duplicate removal to judge.
 """
 
@@ -48,24 +48,26 @@ def boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", ratio:
             .groupBy("site").agg(F.collect_list("key").alias("keys")))
 
 
+def n_chars(lines: Column) -> Column:
+    """Characters of some lines, surrounding blanks aside."""
+    return F.aggregate(lines, F.lit(0), lambda n, line: n + F.char_length(F.trim(line)))
+
+
 def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", **options) -> DataFrame:
     """``pages`` with boilerplate lines removed from the text, and ``n_lines``, ``n_dropped``.
 
-    Blank lines stay.  Pages without a site keep every line, and so do those of whose other
-    lines more than half are boilerplate; null texts stay null and have no lines.
+    Blank lines stay.  Pages without a site keep every line, and so do those that consist of
+    boilerplate for more than half of their characters; null texts stay null and have no
+    lines.  The two counts replace columns of the same names.
     """
-    found = written(boilerplate(pages, site_col, text_col, **options)
-                   .select(F.col("site").alias("_site"), F.col("keys").alias("_keys")))
-    lines = lines_of(F.col(text_col))
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_keys", line_key(line)), F.lit(False)))
-    n_filled = F.size(F.filter(lines, lambda line: line_key(line).isNotNull()))
-    n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines))
-    return (pages.join(found, pages[site_col] == found["_site"], "left")
-            .withColumn("_kept", F.when(F.col("_keys").isNotNull(), kept))
-            .withColumn("_kept", F.when(2 * (F.size(lines) - F.size("_kept")) <= n_filled, F.col("_kept")))
-            .withColumns({"n_lines": n_lines.cast("long"),
-                          "n_dropped": F.when(F.col(text_col).isNotNull() & F.col("_kept").isNotNull(),
-                                              n_lines - F.size("_kept")).otherwise(0).cast("long"),
-                          text_col: F.when(F.col(text_col).isNotNull() & F.col("_kept").isNotNull(),
-                                           F.array_join("_kept", "\n")).otherwise(F.col(text_col))})
-            .drop("_site", "_keys", "_kept"))
+    found = written(boilerplate(pages, site_col, text_col, **options))
+    rows = pages.select(F.struct("*").alias("row"), F.col(site_col).alias("site"), F.col(text_col).alias("text"))
+    rows = rows.join(found, "site", "left").withColumn("lines", F.when(F.col("text").isNotNull(), lines_of(F.col("text"))).otherwise(F.array().cast("array<string>")))
+    kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("keys", line_key(line)), F.lit(False)))
+    rows = rows.withColumn("kept", F.when(F.col("keys").isNotNull(), kept))
+    framed = F.col("text").isNotNull() & F.coalesce(2 * n_chars(F.col("kept")) >= n_chars(F.col("lines")), F.lit(False))
+    rows = rows.withColumn("kept", F.when(framed, F.col("kept")))
+    made = {text_col: F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("text")),
+            "n_lines": F.size("lines").cast("long"),
+            "n_dropped": F.coalesce(F.size("lines") - F.when(F.col("kept").isNotNull(), F.size("kept")), F.lit(0)).cast("long")}
+    return rows.select(*[made.pop(c, F.col("row")[c]).alias(c) for c in pages.columns], *[column.alias(c) for c, column in made.items()])

@@ -79,7 +79,7 @@ def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     Urls that a rule decides are the labelled ones.  A template is blocked if the bad share
     of its urls reaches ``purity``.  Its unlabelled urls, and ``PRIOR_URLS`` more, count with
     the bad share of all labelled urls, so more pages of the same mix do not turn a verdict
-    against the unlabelled ones; a template without labelled urls has just that share.
+    against the unlabelled ones.  A template without labelled urls is allowed.
     Repeated pages each count; null or malformed urls have empty parts and are allowed.
     """
     host, path = url_parts(F.col(url_col))
@@ -94,10 +94,10 @@ def judge(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     tree = shapes.join(templates(shapes.select("host", "shape", "n")), ["host", "shape"])
     unknown = F.sum(F.col("n") - F.col("n_labelled")) + PRIOR_URLS
     judged = tree.groupBy("host", "branch", "tail").agg(
-        ((F.sum("n_bad") + prior * unknown) / (F.sum("n_labelled") + unknown)).alias("bad_share"))
+        F.when(F.sum("n_labelled") > 0, (F.sum("n_bad") + prior * unknown) / (F.sum("n_labelled") + unknown)).alias("bad_share"))
     known = written(tree.select("host", "shape", "branch", "tail").join(judged, ["host", "branch", "tail"])
                     .select("host", "shape", F.concat_ws("/", "host", "branch", "tail").alias("template"), "bad_share"))
     return parts.join(known, ["host", "shape"]).select(
         F.col(id_col), "host", "path", F.col("_rule.rule").alias("rule"),
-        F.coalesce("_rule.verdict", F.when((F.col("host") != "") & (F.col("bad_share") >= purity), "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("_rule.verdict", F.when((F.col("host") != "") & F.coalesce(F.col("bad_share") >= purity, F.lit(False)), "block").otherwise("allow")).alias("verdict"),
         "template")
