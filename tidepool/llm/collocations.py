@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,28 +76,24 @@ class Phrases:
         return np.flatnonzero(good)
 
 
-def _counted(counts: Iterable[Counter], columns: list[str], last: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """Rows of the keys and sums of counters that are emptied whenever they have grown large."""
-    for held in counts:
-        *keys, = zip(*held)
-        kinds = [pa.string()] * (len(columns) - 2) + [last]
-        yield pa.record_batch([*map(pa.array, keys, kinds), pa.array(held.values(), pa.int64())], columns)
-
-
 def _chunk_rows(max_words: int):
-    def counters(batches: Iterable[pa.RecordBatch]) -> Iterator[Counter]:
+    def counted(held: Counter) -> pa.RecordBatch:
+        langs, chunks, own = zip(*held)
+        return pa.record_batch([pa.array(langs, pa.string()), pa.array(chunks, pa.string()), pa.array(own, pa.int32()), pa.array(held.values(), pa.int64())],
+                               ["lang", "chunk", "own", "n"])
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                for chunk, own in parse((text.as_py() or "").encode(), max_words):
-                    held[lang, chunk, own] += 1
+                held.update((lang, *chunk) for chunk in parse((text.as_py() or "").encode(), max_words))
                 if len(held) >= _FLUSH:
-                    yield held
+                    yield counted(held)
                     held.clear()
         if held:
-            yield held
+            yield counted(held)
 
-    return lambda batches: _counted(counters(batches), ["lang", "chunk", "own", "n"], pa.int32())
+    return rows
 
 
 def _phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Phrases]]:
@@ -117,23 +114,40 @@ def _hash_rows(width: int, frequent: Broadcast):
     return rows
 
 
+def _texts_of(words: Words) -> pa.Array:
+    """All words as texts, the space after each included; nothing is copied."""
+    offsets = np.r_[words.starts, len(words.data)].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(words.starts), [None, pa.py_buffer(offsets), pa.py_buffer(words.data)])
+
+
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    """One row per phrase of some tables of counts."""
+    sums = pa.concat_tables(tables).group_by(["lang", "phrase", "width"], use_threads=False).aggregate([("n", "sum")])
+    return sums.select(["lang", "phrase", "width", "n_sum"]).rename_columns(["lang", "phrase", "width", "n"])
+
+
 def _phrase_rows(max_words: int, frequent: Broadcast):
-    def counters(batches: Iterable[pa.RecordBatch]) -> Iterator[Counter]:
-        held: Counter = Counter()
+    def finished(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        sums = _summed(held)
+        yield from sums.set_column(1, "phrase", pc.utf8_rtrim(sums["phrase"], " ")).to_batches()
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch, found in _phrases(batches):
-            langs, n, words = np.array(batch["lang"].to_pylist(), object), batch["n"].to_numpy(), found.words
+            texts = _texts_of(found.words)
             for width in range(1, max_words + 1):
                 starts = found.starts(width, frequent.value)
-                text = words.text[starts]
-                for lang, start, end, times in zip(langs[text], words.starts[starts].tolist(), words.ends[starts + width - 1].tolist(), n[text].tolist()):
-                    held[lang, words.data[start:end], width] += times
-            if len(held) >= _FLUSH:
-                yield held
-                held.clear()
+                chunk = pa.array(found.words.text[starts])
+                phrases = pc.binary_join_element_wise(*[texts.take(pa.array(starts + k)) for k in range(width)], "")
+                held.append(_summed([pa.table({"lang": batch["lang"].take(chunk), "phrase": phrases, "n": batch["n"].take(chunk),
+                                               "width": pa.array(np.full(len(starts), width, np.int32))})]))
+            if sum(map(len, held)) >= 4 * _FLUSH:
+                yield from finished(held)
+                held = []
         if held:
-            yield held
+            yield from finished(held)
 
-    return lambda batches: _counted(counters(batches), ["lang", "phrase", "width", "n"], pa.int32())
+    return rows
 
 
 def dictionary(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_words: int = MAX_WORDS) -> DataFrame:
