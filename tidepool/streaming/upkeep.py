@@ -8,7 +8,6 @@ need a change are read and written.  No other job should write to them meanwhile
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
