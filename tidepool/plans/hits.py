@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import classifier, graph, hit_log
-from tidepool.session import table
+from tidepool.functions.utc import utc_date
+from tidepool.operators import as_of, classifier, graph, hit_log
+from tidepool.session import run_folder, table
+from tidepool.streaming import restatement
 
 # Pages of the site itself; a referrer with this prefix is an internal page move.
 SITE_PREFIX = "https://www.shop.example.org/"
+DAILY_FIGURES = ("day", "published_on", "revision", "n_hits", "n_visitors", "revenue_cents")
 
 
 def _hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +103,23 @@ def visitor_identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("size").alias("n_visitors"))
 
 
+def goal_source_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals and revenue per outside site that last brought the visitor."""
+    return as_of.goal_sources(_hits(spark, folder))
+
+
+def daily_figures_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """All published revisions of the daily figures: the history in one run, then the latest night."""
+    root = run_folder(spark, "daily_figures")
+    hits, figures = _hits(spark, folder), f"daily_figures_{root.rpartition('-')[2]}"
+    nights = hits.select(utc_date("ingested_at").alias("night")).distinct().orderBy(F.desc("night")).limit(2)
+    for row in reversed(nights.collect()):
+        restatement.publish(spark, hits, figures, row.night, f"{root}/figures")
+    if not spark.catalog.tableExists(figures):
+        return restatement.revisions(hits).select(*DAILY_FIGURES)
+    return spark.table(figures).select(*DAILY_FIGURES)
+
+
 def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Daily funnel: visitors viewing a page, then searching, then reaching a goal."""
     return hit_log.funnel_conversion(_hits(spark, folder))
@@ -231,6 +251,28 @@ SELECT v.day, v.n_visitors,
 FROM v
 """
 
+GOAL_SOURCES_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, visitor_id, server_time, revenue,
+                  lower(regexp_replace(event_type__label, '^\\s+|\\s+$', '', 'g')) AS event_type,
+                  lower(regexp_extract(referrer_url, '://([^/?#]*)', 1)) AS host FROM hit_log),
+s AS (SELECT *, CASE WHEN host NOT IN ('', 'www.shop.example.org') THEN host END AS own FROM h),
+c AS (SELECT *, last_value(own IGNORE NULLS) OVER (PARTITION BY visitor_id ORDER BY server_time, hit_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS source FROM s)
+SELECT source, count(*) AS n_goals, count(DISTINCT visitor_id) AS n_visitors,
+       CAST(coalesce(sum(CAST(round(revenue * 100) AS BIGINT)), 0) AS BIGINT) AS revenue_cents
+FROM c WHERE event_type = 'goal' GROUP BY 1
+"""
+
+DAILY_FIGURES_SQL = """
+WITH h AS (SELECT DISTINCT hit_id, visitor_id, revenue, CAST(server_time AS DATE) AS day,
+                  CAST(ingested_at AS DATE) AS arrived FROM hit_log),
+p AS (SELECT DISTINCT day, arrived AS published_on FROM h)
+SELECT day, published_on, CAST(row_number() OVER (PARTITION BY day ORDER BY published_on) AS INTEGER) AS revision,
+       count(*) AS n_hits, count(DISTINCT visitor_id) AS n_visitors,
+       CAST(coalesce(sum(CAST(round(revenue * 100) AS BIGINT)), 0) AS BIGINT) AS revenue_cents
+FROM p JOIN h USING (day) WHERE arrived <= published_on GROUP BY day, published_on
+"""
+
 RETURNING_VISITOR_SHARE_SQL = """
 WITH d AS (SELECT DISTINCT visitor_id, CAST(server_time AS DATE) AS day FROM hit_log),
 f AS (SELECT visitor_id, min(day) AS first_day FROM d GROUP BY 1)
