@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from tidepool.llm.scale import GROUP_ROWS, dealt_by_key, whole_groups
+from tidepool.llm.scale import dealt_by_key, whole_groups
 from tidepool.operators.graph import smallest_reachable, united
 from tidepool.session import written
 
@@ -27,6 +27,8 @@ COSINE = 0.93
 #: direction: about 16 of 6,272 filters per vector find 98% of the pairs with cosine 0.93.
 ROTATIONS, WORDS, HEIGHT = 8, 28, 2.75
 _ROWS = 1024
+#: A filter with more vectors is compared in parts; 20,000 close vectors take one core some 20 seconds.
+GROUP_ROWS = 20_000
 
 
 @lru_cache(maxsize=4)
@@ -85,14 +87,30 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _first_shared(a: list[np.ndarray], b: list[np.ndarray], current: int) -> np.ndarray:
-    """Whether ``current`` is the first filter that the vectors of each pair share."""
-    return np.array([np.intersect1d(x[x < current], y[y < current], assume_unique=True).size == 0
-                     for x, y in zip(a, b)], bool)
+def _members(filters: pa.Array, below: int) -> tuple[np.ndarray, np.ndarray]:
+    """The filters under ``below`` that vectors pass: their row numbers and filter numbers."""
+    numbers, row = filters.flatten().to_numpy(), np.repeat(np.arange(len(filters)), filters.value_lengths().to_numpy())
+    earlier = numbers < below
+    return row[earlier], numbers[earlier]
+
+
+def _share(left: pa.Array, right: pa.Array, below: int) -> np.ndarray:
+    """Which vectors of two tiles share a filter under ``below``, as a product of their memberships."""
+    (i, a), (j, b) = _members(left, below), _members(right, below)
+    common = np.intersect1d(a, b)
+    passes = np.zeros((2, max(len(left), len(right)), len(common)), np.float32)
+    for side, row, found in ((0, i, a), (1, j, b)):
+        known = np.isin(found, common)
+        passes[side, row[known], np.searchsorted(common, found[known])] = 1
+    return passes[0, :len(left)] @ passes[1, :len(right)].T > 0
 
 
 def _links(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
-    """Per vector and filter group: id, the first id it is joined with by any chain of links, and links first found here."""
+    """Per vector and filter group: id, the first id it is joined with by any chain of links, and links first found here.
+
+    Groups are compared in tiles of ``_ROWS`` by ``_ROWS`` vectors, so memory doesn't grow with
+    the number of links.
+    """
     key = table["key"].to_numpy()
     edges = np.r_[0, np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
     columns = {c: table[c].to_numpy() for c in ("id", "copies", "filter", "part", "low", "high")}
@@ -102,20 +120,19 @@ def _links(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
         if n < 2:
             continue
         ids, copies, current, part, low, high = (c[start:end] for c in columns.values())
-        x, links, joined = unit(vectors.slice(start, n)), np.zeros(n, np.int64), np.arange(n)
-        own = None
-        for at in range(0, n, _ROWS):
-            i, j = np.nonzero(x[at:at + _ROWS] @ x.T >= least)
-            i += at
-            here = (i < j) & (np.minimum(part[i], part[j]) == low[0]) & (np.maximum(part[i], part[j]) == high[0])
+        x, own, links, joined = unit(vectors.slice(start, n)), filters.slice(start, n), np.zeros(n, np.int64), np.arange(n)
+        for at, to in ((at, to) for at in range(0, n, _ROWS) for to in range(at, n, _ROWS)):
+            i, j = np.nonzero(x[at:at + _ROWS] @ x[to:to + _ROWS].T >= least)
+            here = ((i + at < j + to) & (np.minimum(part[i + at], part[j + to]) == low[0])
+                    & (np.maximum(part[i + at], part[j + to]) == high[0]))
             i, j = i[here], j[here]
             if not len(i):
                 continue
-            own = own or [f.values.to_numpy() for f in filters.slice(start, n)]
-            joined = united(joined, i, j)
-            new = _first_shared([own[k] for k in i], [own[k] for k in j], current[0])
-            np.add.at(links, i[new], copies[j[new]])
-            np.add.at(links, j[new], copies[i[new]])
+            joined = united(joined, i + at, j + to)
+            new = ~_share(own.slice(at, _ROWS), own.slice(to, _ROWS), current[0])[i, j]
+            i, j = i[new] + at, j[new] + to
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
         told = np.flatnonzero((links > 0) | (joined < np.arange(n)))
         if len(told):
             yield pa.record_batch([pa.array(ids[told]), pa.array(ids[joined[told]]), pa.array(links[told])],
