@@ -54,6 +54,28 @@ def state_as_of(changes: DataFrame, as_of) -> DataFrame:
     return sync_state(changes.where(F.col("msg_time") <= F.lit(as_of)))
 
 
+def index_changes(changes: DataFrame, fields: tuple[str, ...] = ("country", "segment", "opt_out", "lifetime_value")) -> DataFrame:
+    """What a search index of profiles must insert, update or delete at each weekly export.
+
+    Exports run on Mondays at 00:00 UTC and carry the messages up to then.  Profiles whose
+    ``fields`` are as they were at the export before are left out; deletes have null fields.
+    """
+    sent = F.unix_micros("msg_time")
+    week, monday = 7 * 86_400_000_000, 4 * 86_400_000_000  # the first Monday after the epoch
+    state = F.struct("offset", "partition", (~F.col("is_delete")).alias("live"), F.struct(*fields).alias("document"))
+    weekly = (changes.where(F.col("visitor_key").isNotNull())
+              .groupBy(F.timestamp_micros(sent + F.pmod(monday - sent, F.lit(week))).alias("exported_at"), "visitor_key")
+              .agg(F.max(state).alias("state")))
+    exports = Window.partitionBy("visitor_key").orderBy("exported_at")
+    known = (weekly.withColumn("now", F.max("state").over(exports.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("before", F.lag("now").over(exports)))
+    live, was = F.col("now.live"), F.coalesce("before.live", F.lit(False))
+    action = (F.when(live & ~was, "insert").when(~live & was, "delete")
+              .when(live & ~F.col("now.document").eqNullSafe(F.col("before.document")), "update"))
+    return (known.withColumn("action", action).where(F.col("action").isNotNull())
+            .select("exported_at", "visitor_key", "action", *[F.when(live, F.col(f"now.document.{f}")).alias(f) for f in fields]))
+
+
 def history_scd2(changes: DataFrame, range_size: int = OFFSET_RANGE) -> DataFrame:
     """Every version of every profile with its successor, numbered per key.
 

@@ -19,7 +19,8 @@ from tidepool.operators import messages, profiles
 from tidepool.operators.hit_log import INDEX_FIELDS
 from tidepool.session import is_directory, run_folder, table
 from tidepool.sources.topics import ANY_AGE, ENVELOPE
-from tidepool.streaming import jobs
+from tidepool.streaming import jobs, unified
+from tidepool.streaming.sinks import DocumentFiles, DocumentWriter
 from tidepool.streaming.sync import full_sync_stream
 
 #: When the profile table changes over from export files to the topic.
@@ -78,6 +79,17 @@ def avro_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, names["target"]).select(*HIT_COLUMNS)
 
 
+def unified_hit_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the message topic and of the landing files in one typed table, each hit once."""
+    root, hits = run_folder(spark, "unified_hits"), new_table_name("all_hits")
+    unified.create_hit_table(spark, hits, f"{root}/tables")
+    files = table_stream(spark, folder, "landing_files", schema=table(spark, folder, "landing_files").schema)
+    unified.add_files(files, hits, f"{root}/files").awaitTermination()
+    unified.add_messages(table_stream(spark, folder, "hit_messages"), table(spark, folder, "avro_schemas"), hits,
+                         f"{root}/messages").awaitTermination()
+    return read_back(spark, hits)
+
+
 def partitioned_hit_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the web-hits topic into a table partitioned by the day of each hit; one row per day."""
     root = run_folder(spark, "partitioned_hit_ingest")
@@ -119,9 +131,8 @@ def table_tail_to_documents(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "table_tail_to_documents")
     hit_schema = table(spark, folder, "hit_log").schema
     rows = table_stream(spark, folder, "hit_log", schema=hit_schema)
-    q = jobs.tail_to_documents(rows, INDEX_FIELDS, checkpoint=f"{root}/checkpoint",
-                               documents_dir=f"{root}/documents")
-    q.awaitTermination()
+    writer = DocumentWriter(deliver=DocumentFiles(f"{root}/documents"), chunk_size=100_000)
+    jobs.tail_to_documents(rows, INDEX_FIELDS, f"{root}/checkpoint", writer).awaitTermination()
     return spark.read.text(f"{root}/documents").select(F.col("value").alias("document"))
 
 

@@ -20,7 +20,7 @@ from tidepool.functions import avro, json_text
 from tidepool.operators import decode, messages
 from tidepool.operators.hit_log import documents
 from tidepool.sources.topics import ANY_AGE, ENVELOPE, POSITION, distinct_messages, from_offsets
-from tidepool.streaming.sinks import AuditedAppend, DocumentWriter
+from tidepool.streaming.sinks import AuditedAppend, DocumentWriter, timed
 from tidepool.streaming.tables import create_table, sample_schema
 
 DEAD_LETTER_SCHEMA = T.StructType(list(ENVELOPE.fields) + [T.StructField("error", T.StringType())])
@@ -40,7 +40,8 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
                        trigger: dict | None = None, provider: str = "parquet",
                        table_root: str | None = None,
                        after_write: Callable[[int], None] | None = None,
-                       dedupe: bool = True, partition_by: dict[str, Column] | None = None) -> StreamingQuery:
+                       dedupe: bool = True, partition_by: dict[str, Column] | None = None,
+                       throughput: str | None = None) -> StreamingQuery:
     """Decode registry-framed Avro messages and append them to ``target`` exactly once.
 
     The target is created from the subject's reader schema (position and schema_id
@@ -54,6 +55,9 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
     ``partition_by`` names further columns, derived from the others, that partition the
     target: ``{"day": utc_date("server_time")}`` puts each hit into the day it happened,
     however late it arrives.
+
+    ``throughput`` names a table that gets each batch's seconds, and its messages and bytes per
+    topic partition.
     """
     schemas = decode.subject_schemas(registry, subject)
     reader = decode.default_reader(schemas)
@@ -83,7 +87,8 @@ def ingest_framed_avro(spark: SparkSession, stream: DataFrame, registry: DataFra
     sink = AuditedAppend(spark, audit_table=audit, outputs={target: good, dead_letters: bad},
                          state_dir=f"{checkpoint.rstrip('/')}-batches", prepare=prepare,
                          audit_location=_at(table_root, audit), after_write=after_write)
-    writer = (stream.writeStream.foreachBatch(sink)
+    write = timed(sink, spark, throughput, _at(table_root, throughput)) if throughput else sink
+    writer = (stream.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     query = _start(writer, trigger)
     sink.bind(query.id)
@@ -152,28 +157,14 @@ def ingest_landing_csv(spark: SparkSession, landing_dir: str, sample_path: str,
     return writer.toTable(target)
 
 
-def tail_to_documents(rows: DataFrame, fields: tuple[str, ...], checkpoint: str,
-                      writer: DocumentWriter | None = None, documents_dir: str | None = None,
+def tail_to_documents(rows: DataFrame, fields: tuple[str, ...], checkpoint: str, writer: DocumentWriter,
                       trigger: dict | None = None) -> StreamingQuery:
     """Deliver each appended row of a table stream as a JSON document of ``fields``.
 
-    With a ``writer``, documents go through ``writeStream.foreach``: one writer opened
-    per partition and closed with any error.  With ``documents_dir``, each batch's
-    documents are written as JSON-lines text files by Spark's per-partition file writer,
-    under ``batch_id=<n>``, replacing a replayed batch's files.
+    One writer is opened per partition and closed with any error.
     """
     docs = rows.select(documents(rows, fields).alias("document"))
-    if writer is not None:
-        w = docs.writeStream.foreach(writer).option("checkpointLocation", checkpoint)
-        return _start(w, trigger)
-    if documents_dir is None:
-        raise ValueError("give a writer or a documents_dir")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").text(f"{documents_dir.rstrip('/')}/batch_id={batch_id}")
-
-    w = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(w, trigger)
+    return _start(docs.writeStream.foreach(writer).option("checkpointLocation", checkpoint), trigger)
 
 
 def run_json_actions(stream: DataFrame, action: Callable[[dict], object] | None, calls_table: str,

@@ -11,14 +11,17 @@ dropped before writing, which covers a failure between the data write and the au
 from __future__ import annotations
 
 import threading
+import time
 from dataclasses import dataclass
 from typing import Callable
 
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.sources.topics import POSITION
+from tidepool.sources.topics import POSITION, distinct_messages
 from tidepool.streaming.tables import create_table
 
 AUDIT_SCHEMA = T.StructType([
@@ -280,3 +283,62 @@ class DocumentWriter:
         if error is not None:
             raise error
         self._flush()
+
+
+class DocumentFiles:
+    """Deliver documents as JSON lines to a folder that all executors share, one file per chunk.
+
+    Chunks are named by batch, partition and number, so a partition that is sent again
+    replaces its files.
+    """
+
+    def __init__(self, folder: str):
+        local = folder.startswith("file:")
+        self.files, self.folder = fs.FileSystem.from_uri("/" + folder[5:].lstrip("/") if local else folder)
+        self.files.create_dir(self.folder)
+        self.part, self.chunk = None, 0
+
+    def __call__(self, partition_id: int, epoch_id: int, documents: list[str]) -> None:
+        part = f"batch{epoch_id}-part{partition_id}"
+        self.part, self.chunk = part, self.chunk + 1 if part == self.part else 0
+        with self.files.open_output_stream(f"{self.folder}/{part}-{self.chunk}.jsonl") as out:
+            out.write("".join(f"{document}\n" for document in documents).encode())
+
+
+def deliver(documents: DataFrame, writer: DocumentWriter, epoch_id: int) -> None:
+    """Send the documents of a batch table through a writer, as a stream's ``foreach`` does."""
+    def send(rows) -> None:
+        writer.open(TaskContext.get().partitionId(), epoch_id)
+        error = None
+        try:
+            for row in rows:
+                writer.process(row)
+        except Exception as failure:
+            error = failure
+        writer.close(error)
+
+    documents.foreachPartition(send)
+
+
+THROUGHPUT = "batch_id bigint, topic string, partition int, n_rows bigint, n_bytes bigint, batch_s double"
+
+
+def timed(write: Callable[[DataFrame, int], None], spark: SparkSession, report: str,
+          location: str | None = None) -> Callable[[DataFrame, int], None]:
+    """``write`` for ``foreachBatch``, with each batch's duration and size recorded in ``report``.
+
+    One row per topic partition with messages; a batch that runs again is recorded again.
+    Bytes are those of the message values, and repeated copies of a message count once.
+    """
+    create_table(spark, report, spark.createDataFrame([], THROUGHPUT).schema, location=location)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        start = time.perf_counter()
+        write(batch, batch_id)
+        seconds = time.perf_counter() - start
+        sizes = (distinct_messages(batch.select(*POSITION, F.coalesce(F.octet_length("value"), F.lit(0)).alias("size")), "size")
+                 .groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("size").alias("n_bytes")))
+        sizes.select(F.lit(batch_id).alias("batch_id"), "*", F.lit(seconds).alias("batch_s")).write.insertInto(report)
+        spark.catalog.refreshTable(report)
+
+    return run
