@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidepool.functions import avro
-from tidepool.plans import topics
+from tidepool.plans import hits, profiles, streams, topics
 from tests.conftest import data_root
 
 UTC = datetime.timezone.utc
@@ -134,3 +134,85 @@ def test_profile_dead_letters_keep_their_bytes(spark, folder):
     got = {(r.topic, r.partition, r.offset): (r.key, r.value, r.error)
            for r in topics.dead_letter_table(spark, str(folder)).collect() if r.topic == "visitor-profiles"}
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def changes(folder):
+    """Good profile changes in (offset, partition) order: message row and record, None for a delete."""
+    reg = pq.read_table(folder / "avro_schemas.parquet").to_pylist()
+    nodes = {r["schema_id"]: avro.parse_schema(r["schema_json"]) for r in reg if r["subject"] == "visitor-profiles-value"}
+    readers = {sid: (avro.compile_reader(node), [f["name"] for f in node["fields"]]) for sid, node in nodes.items()}
+    out = {}
+    for r in pq.read_table(folder / "profile_messages.parquet").to_pylist():
+        v, record = r["value"], None
+        if v is not None:
+            read, names = readers.get(int.from_bytes(v[1:5], "big"), (None, None)) if len(v) >= 5 and v[0] == 0 else (None, None)
+            if read is None:
+                continue
+            try:
+                record = dict(zip(names, avro.decode_exact(read, v, 5)))
+            except avro.AvroError:
+                continue
+        out[r["offset"], r["partition"]] = (r, record)
+    return [out[k] for k in sorted(out)]
+
+
+def live(changes, until=None):
+    """The profile table: the newest change of each key, unless it is a delete."""
+    newest = {r["key"].decode(): (r, record) for r, record in changes if r["key"] is not None and (until is None or ts(r["timestamp"]) <= until)}
+    return {key: (r, record) for key, (r, record) in newest.items() if record}
+
+
+def test_profile_change_log(spark, folder, changes):
+    got = {(r.offset, r.partition): (r.visitor_key, r.is_delete, r.updated_at, r.segment, r.opt_out, r.scores)
+           for r in topics.profile_change_log(spark, str(folder)).collect()}
+    field = lambda record, name: record[name] if record else None
+    assert got == {(r["offset"], r["partition"]): (
+        r["key"].decode() if r["key"] is not None else None, record is None, ts(record["updated_at"]) if record else None,
+        field(record, "segment"), field(record, "opt_out"), dict(record["scores"]) if record else None) for r, record in changes}
+
+
+def test_profile_state_as_of_and_hits_with_profile(spark, folder, changes, decoded):
+    past = live(changes, datetime.datetime(2026, 3, 16))
+    got = {r.visitor_key: (r.src_offset, r.country, r.lifetime_value) for r in profiles.profile_state_as_of(spark, str(folder)).collect()}
+    assert got == {key: (r["offset"], record["country"], record["lifetime_value"]) for key, (r, record) in past.items()}
+    now = live(changes)
+    assert now.keys() != past.keys()
+    rows = profiles.hits_with_profile(spark, str(folder)).collect()
+    found = {(r.topic, r.partition, r.offset): (r.hit_id, r.country, r.segment, r.lifetime_value) for r in rows}
+    wanted = {}
+    for pos, (_, _, hit) in decoded.items():
+        if hit:
+            profile = now.get(hit["visitor_id"], (None, {}))[1]
+            wanted[pos] = (hit["hit_id"], profile.get("country"), profile.get("segment"), profile.get("lifetime_value"))
+    assert found == wanted and len(rows) == len(found)
+
+
+def test_streamed_hits_and_batches(spark, folder, decoded):
+    unique = {hit["hit_id"]: (hit["visitor_id"], ts(hit["server_time"]), hit["event_type"], hit["page_url"])
+              for _, _, hit in decoded.values() if hit}
+    rows = streams.streaming_hit_dedup(spark, str(folder)).collect()
+    assert {r.hit_id: tuple(r)[1:] for r in rows} == unique and len(rows) == len(unique)
+    partitions = len({pos[:2] for pos in decoded})
+    assert [tuple(r) for r in streams.micro_batch_run(spark, str(folder)).collect()] == [(0, len(decoded), partitions)]
+    stored = pq.read_metadata(folder / "hit_messages.parquet").num_rows
+    [batch] = streams.batch_row_count(spark, str(folder)).collect()
+    assert (batch.batch_id, batch.n_rows, batch.n_topic_partitions) == (0, stored, partitions)
+
+
+def test_estimates_stay_within_their_bounds(spark, folder, decoded):
+    visitors, delays = defaultdict(set), defaultdict(list)
+    for r in pq.read_table(folder / "hit_log.parquet", columns=["visitor_id", "server_time"]).to_pylist():
+        visitors[ts(r["server_time"]).date()].add(r["visitor_id"])
+    got = {r.day: r.approx_visitors for r in hits.approx_daily_visitors(spark, str(folder)).collect()}
+    assert got.keys() == visitors.keys() and all(abs(got[d] - len(v)) <= 0.02 * len(v) for d, v in visitors.items())
+    for r, _, hit in decoded.values():
+        if hit:
+            delays[r["partition"]].append((ts(r["timestamp"]) - ts(hit["server_time"])) / datetime.timedelta(seconds=1))
+    for r in topics.approx_ingest_delay_quantiles(spark, str(folder)).collect():
+        own = delays.pop(r.partition)
+        assert r.n_messages == len(own)
+        for share, value in ((0.5, r.p50_s), (0.95, r.p95_s), (0.99, r.p99_s)):
+            below, upto = sum(x < value for x in own), sum(x <= value for x in own)
+            assert below - 0.01 * len(own) - 1 <= share * len(own) <= upto + 0.01 * len(own) + 1
+    assert not delays
