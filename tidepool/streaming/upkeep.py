@@ -98,6 +98,7 @@ def erase(spark: SparkSession, table: str, keys: DataFrame, audit: str, table_ro
     spark.catalog.refreshTable(table)
     (found.agg(F.current_timestamp().alias("erased_at"), F.countDistinct(key).alias("n_keys"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"))
      .write.insertInto(audit))
+    spark.catalog.refreshTable(audit)
 
 
 def _empty(session: SparkSession, table: str, partition: dict) -> None:
