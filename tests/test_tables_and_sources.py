@@ -94,3 +94,19 @@ def test_tailing_a_catalog_table(spark):
     q.awaitTermination()
     assert sorted(r.a for r in spark.table("tailed_rows").collect()) == [1, 2]
     spark.sql("DROP TABLE tailed")
+
+
+def test_console_preview_keeps_the_batch_off_the_driver(spark, capfd):
+    import json
+
+    root = tempfile.mkdtemp(prefix="run-preview-", dir="/tmp")
+    body = bytes.fromhex(JAVA_BODIES[1][1])
+    spark.range(20_000).select(F.lit(body).alias("value")).write.parquet(f"{root}/topic")
+    stream = spark.readStream.schema("value binary").parquet(f"{root}/topic")
+    conf = spark.sparkContext._jsc.sc().conf()
+    conf.set("spark.driver.maxResultSize", "300k")
+    try:
+        jobs.preview_bare_avro(stream, json.dumps(EVENT_V1), f"{root}/ck").awaitTermination()
+    finally:
+        conf.set("spark.driver.maxResultSize", "1g")
+    assert "20000 rows" in capfd.readouterr().out

@@ -245,6 +245,16 @@ def _without_held(rows: DataFrame, target: DataFrame, ranges: list) -> DataFrame
     return rows.join(held, list(POSITION), "left_anti")
 
 
+def print_batch(batch: DataFrame, batch_id: int) -> None:
+    """Print a batch's size and first rows, for ``foreachBatch``.
+
+    Counting computes every row where it is; Spark's own console sink collects the whole
+    batch on the driver to print as many.
+    """
+    print(f"Batch {batch_id}: {batch.count()} rows")
+    batch.show()
+
+
 class DocumentWriter:
     """Per-partition document writer for ``writeStream.foreach``.
 
