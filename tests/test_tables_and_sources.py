@@ -110,3 +110,23 @@ def test_console_preview_keeps_the_batch_off_the_driver(spark, capfd):
     finally:
         conf.set("spark.driver.maxResultSize", "1g")
     assert "20000 rows" in capfd.readouterr().out
+
+
+def _announce(spark, paths):
+    made_up = [(None, ('{"body": {"name": "%s"}}' % path).encode(), "n", 0, i, None, 0) for i, path in enumerate(paths)]
+    return notices.parse_notices(spark.createDataFrame(made_up, ENVELOPE).withColumn("timestamp", F.current_timestamp()))
+
+
+def test_files_with_the_same_columns_share_one_schema_inference(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-footers-", dir="/tmp")
+    for i in range(6):
+        spark.createDataFrame([(i, "x")], "n bigint, s string" if i % 2 else "n int, s string").coalesce(1).write.parquet(f"{root}/{i}")
+    with open(f"{root}/6", "w") as fh:
+        fh.write("not a table")
+    inferred, parquet = [], type(spark.read).parquet
+    monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths, **kw: inferred.append(paths) or parquet(self, *paths, **kw))
+    opened = {o.announced[-1]: o for o in notices.open_announced(spark, _announce(spark, [f"{root}/{i}" for i in range(8)]))}
+    assert len(inferred) == 3
+    assert [opened[str(i)].schema["n"].dataType.simpleString() for i in range(6)] == ["int", "bigint"] * 3
+    assert all(opened[str(i)].path.endswith(f"/{i}") for i in range(6))
+    assert [opened[i].error for i in "67"] == [notices.NOT_PARQUET, notices.MISSING_FILE]
