@@ -130,3 +130,14 @@ def test_files_with_the_same_columns_share_one_schema_inference(spark, monkeypat
     assert [opened[str(i)].schema["n"].dataType.simpleString() for i in range(6)] == ["int", "bigint"] * 3
     assert all(opened[str(i)].path.endswith(f"/{i}") for i in range(6))
     assert [opened[i].error for i in "67"] == [notices.NOT_PARQUET, notices.MISSING_FILE]
+
+
+def test_samples_are_read_side_by_side(spark, monkeypatch):
+    import threading
+
+    from tidepool.sources import files
+
+    together = threading.Barrier(4, timeout=20)
+    monkeypatch.setattr(files, "sample_schema", lambda spark, path: together.wait() * 0 or T.StructType().add(path, "string"))
+    report = files.sample_schema_report(spark, {f"s{i}": f"c{i}" for i in range(4)}).collect()
+    assert [(r.sample_name, r.position, r.column_name) for r in report] == [(f"s{i}", 1, f"c{i}") for i in range(4)]
