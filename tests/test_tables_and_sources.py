@@ -132,6 +132,17 @@ def test_files_with_the_same_columns_share_one_schema_inference(spark, monkeypat
     assert [opened[i].error for i in "67"] == [notices.NOT_PARQUET, notices.MISSING_FILE]
 
 
+def test_rows_of_announced_files_are_not_shuffled(spark):
+    root = tempfile.mkdtemp(prefix="run-announced-", dir="/tmp")
+    for i in range(2):
+        spark.createDataFrame([(i,)], "n int").coalesce(1).write.parquet(f"{root}/{i}")
+    part = spark.read.parquet(f"{root}/1").inputFiles()[0]
+    rows, _ = notices.read_announced(spark, _announce(spark, [f"{root}/0", part]))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {(r.file_path, r.n) for r in rows.collect()} == {(f"{root}/0", 0), (part, 1)}
+
+
 def test_samples_are_read_side_by_side(spark, monkeypatch):
     import threading
 
